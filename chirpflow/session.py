@@ -7,6 +7,7 @@ sub-folder, so a job never overwrites or deletes anything it did not create itse
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh private folder
+        # serves the same purpose there. Cluster sessions must configure one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chirpflow-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "chirpflow writes its tables below spark.checkpoint.dir; set it to a folder that "
         "every executor shares")
