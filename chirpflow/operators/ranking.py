@@ -90,3 +90,26 @@ def global_rank(
               .withColumn(name, (F.row_number().over(w) + F.col("_offset")).cast("long"))
               .drop("_bucket", "_offset"))
     return ranked, totals
+
+
+def running_offsets(df: DataFrame, order_col: str, size_col: str, n_parts: int = 64) -> DataFrame:
+    """Add ``_offset``: the sum of ``size_col`` over all rows before this one in
+    ``order_col`` order (unique values).
+
+    Rows are range-partitioned by ``order_col``, so partition i holds only keys below those
+    of partition i + 1; a window inside each partition gives the local running sum, and
+    the totals of the earlier partitions (one small row per partition) are added."""
+    parts = (df.repartitionByRange(n_parts, order_col)
+             .withColumn("_part", F.spark_partition_id()))
+    w = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = parts.withColumn("_local", F.coalesce(F.sum(size_col).over(w), F.lit(0)).cast("long"))
+    totals = local.groupBy("_part").agg(F.sum(size_col).cast("long").alias("_total")).collect()
+    offsets, running = [], 0
+    for row in sorted(totals, key=lambda r: r["_part"]):
+        offsets.append((row["_part"], running))
+        running += row["_total"] or 0
+    spark = df.sparkSession
+    off_df = spark.createDataFrame(offsets, "_part int, _base long")
+    return (local.join(F.broadcast(off_df), "_part")
+            .withColumn("_offset", F.col("_base") + F.col("_local"))
+            .drop("_part", "_base", "_local"))

@@ -7,6 +7,7 @@ sub-folder, so a job never overwrites or deletes anything it did not create itse
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -45,3 +46,48 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path``; empty when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python code in tasks (``mapInArrow``, ``applyInPandas``) call this once
+    per session; it zips the package and adds it with ``addPyFile``, which is a no-op
+    cost where the package is already installed on the executors."""
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    import chirpflow
+
+    pkg_dir = os.path.dirname(os.path.abspath(chirpflow.__file__))
+    target = tempfile.mkdtemp(prefix="chirpflow-pkg-")
+    archive = shutil.make_archive(os.path.join(target, "chirpflow"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="chirpflow")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
