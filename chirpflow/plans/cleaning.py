@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chirpflow import functions as cf
 from chirpflow.functions.text import WS
-from chirpflow.sources.tables import messages
+from chirpflow.sources.tables import message_features, messages
 
 # DuckDB versions of the rules, used as independent checks of the Spark jobs.
 URLS_SQL_EXPR = f"regexp_replace(tweet, 'http[^{WS}]+', '', 'g')"
@@ -104,9 +104,7 @@ STRIP_LABELS_SQL = f"SELECT tweet_id, {STRIP_SQL_EXPR} AS label FROM {MESSAGES_S
 def filter_valid_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose stripped label is exactly neg, neu or pos."""
     stripped = cf.strip_label("label")
-    return (messages(spark, folder, ["label"])
-            .select("tweet_id", stripped.alias("label"))
-            .where(F.col("label").isin(*cf.LABEL_IDS)))
+    return message_features(spark, folder, {"label": stripped}, F.col("label").isin(*cf.LABEL_IDS))
 
 
 FILTER_VALID_LABELS_SQL = (f"SELECT tweet_id, {STRIP_SQL_EXPR} AS label FROM {MESSAGES_SQL} "
@@ -115,9 +113,7 @@ FILTER_VALID_LABELS_SQL = (f"SELECT tweet_id, {STRIP_SQL_EXPR} AS label FROM {ME
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with a valid label and its fixed class id."""
-    return (messages(spark, folder, ["label"])
-            .select("tweet_id", cf.label_id("label").alias("label_id"))
-            .where(F.col("label_id").isNotNull()))
+    return message_features(spark, folder, {"label_id": cf.label_id("label")}, F.col("label_id").isNotNull())
 
 
 ENCODE_LABELS_SQL = (f"SELECT tweet_id, {LABEL_ID_SQL_EXPR} AS label_id FROM {MESSAGES_SQL} "
@@ -141,11 +137,10 @@ LABEL_DISPOSITION_AUDIT_SQL = (
 
 def empty_after_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose text is null or cleans to nothing, with raw text and label."""
-    df = messages(spark, folder, ["tweet", "label"])
     reason = (F.when(F.col("tweet").isNull(), F.lit("null"))
               .when(cf.clean_text("tweet") == "", F.lit("empty")))
-    return (df.select("tweet_id", reason.alias("reason"), "tweet", "label")
-            .where(F.col("reason").isNotNull()))
+    return message_features(spark, folder, {"reason": reason, "tweet": "tweet", "label": "label"},
+                            F.col("reason").isNotNull())
 
 
 EMPTY_AFTER_CLEANING_SQL = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions import clean_text, label_id, prediction, row_loss, tokenize
 from chirpflow.session import new_work_dir
-from chirpflow.sources.tables import messages, read_table
+from chirpflow.sources.tables import message_features, messages, read_table
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -21,19 +21,29 @@ def write_job_table(spark: SparkSession, job: str, df: DataFrame, name: str = "r
     return write_table(df, f"{new_work_dir(spark, job)}/{name}")
 
 
-def tokenized_messages(spark: SparkSession, folder: str, extra=("label",)) -> DataFrame:
-    """Messages with ``clean_text``, ``tokens`` and ``n_tokens`` (null tweets: no tokens)."""
-    df = messages(spark, folder, ["tweet", *extra])
-    return (df.withColumn("clean_text", clean_text("tweet"))
-            .withColumn("tokens", tokenize("clean_text"))
-            .withColumn("n_tokens", F.size("tokens")))
+def _text_features(keep) -> dict:
+    clean = clean_text("tweet")
+    toks = tokenize(clean)
+    feats = {"clean_text": clean, "tokens": toks, "n_tokens": F.size(toks)}
+    return {k: feats[k] for k in keep}
 
 
-def labeled_tokens(spark: SparkSession, folder: str, extra=()) -> DataFrame:
-    """Messages with a label id, their tokens and token count."""
-    df = tokenized_messages(spark, folder, ("label", *extra))
-    return (df.withColumn("label_id", label_id("label"))
-            .where(F.col("label_id").isNotNull()))
+def tokenized_messages(spark: SparkSession, folder: str, extra=("label",),
+                       keep=("clean_text", "tokens", "n_tokens"), where=None) -> DataFrame:
+    """Messages with the ``keep`` subset of ``clean_text``, ``tokens`` and ``n_tokens``
+    (null tweets: no tokens) and the stored columns ``extra``, computed before repeats are
+    removed so only those columns are shuffled."""
+    exprs = {c: c for c in extra}
+    exprs.update(_text_features(keep))
+    return message_features(spark, folder, exprs, where)
+
+
+def labeled_tokens(spark: SparkSession, folder: str, extra=(), keep=("clean_text", "tokens", "n_tokens")) -> DataFrame:
+    """Messages with a label id, with the ``keep`` text features and columns ``extra``."""
+    exprs = {c: c for c in extra}
+    exprs["label_id"] = label_id("label")
+    exprs.update(_text_features(keep))
+    return message_features(spark, folder, exprs, F.col("label_id").isNotNull())
 
 
 def message_labels(spark: SparkSession, folder: str) -> DataFrame:

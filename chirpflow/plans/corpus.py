@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chirpflow.functions import hours_between, label_id, utc_day
+from chirpflow.functions import clean_text, hours_between, label_id, tokenize, utc_day
 from chirpflow.plans.cleaning import CLEAN_SQL_EXPR, LABEL_ID_SQL_EXPR, MESSAGES_SQL, TOKENS_SQL_EXPR
 from chirpflow.plans.common import labeled_tokens, tokenized_messages, write_job_table
-from chirpflow.sources.tables import TWEET_COLUMNS, messages, read_table
+from chirpflow.sources.tables import TWEET_COLUMNS, message_features, messages, read_table
 
 LABELED_TOKENS_SQL = (f"(SELECT tweet_id, tweet, label, {LABEL_ID_SQL_EXPR} AS label_id, "
                       f"{TOKENS_SQL_EXPR} AS tokens FROM {MESSAGES_SQL} "
@@ -25,7 +25,7 @@ ALL_TOKENS_SQL = (f"(SELECT tweet_id, tweet, label, load_id, {TOKENS_SQL_EXPR} A
 
 def class_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: messages, tokens, and messages without tokens."""
-    return labeled_tokens(spark, folder).groupBy("label_id").agg(
+    return labeled_tokens(spark, folder, keep=("n_tokens",)).groupBy("label_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("n_tokens").cast("long").alias("n_tokens"),
         F.sum((F.col("n_tokens") == 0).cast("long")).alias("n_empty"))
@@ -39,7 +39,7 @@ CLASS_TOKEN_COUNTS_SQL = (
 
 def token_length_stats_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: the distribution summary of message lengths in tokens."""
-    return labeled_tokens(spark, folder).groupBy("label_id").agg(
+    return labeled_tokens(spark, folder, keep=("n_tokens",)).groupBy("label_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("n_tokens").alias("min_tokens"),
         F.max("n_tokens").alias("max_tokens"),
@@ -69,7 +69,7 @@ def top_tokens_per_class(spark: SparkSession, folder: str, k: int = 20) -> DataF
     The rank filter is planned as a window group limit, which keeps only the top ``k`` of
     each class inside every partition before the shuffle, so a class of any size sends at
     most ``k`` rows per partition."""
-    counts = token_counts(labeled_tokens(spark, folder), ["label_id"])
+    counts = token_counts(labeled_tokens(spark, folder, keep=("tokens",)), ["label_id"])
     w = Window.partitionBy("label_id").orderBy(F.col("n_occurrences").desc(), F.col("token"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
@@ -86,7 +86,7 @@ TOP_TOKENS_PER_CLASS_SQL = (
 
 def token_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """For every token: its occurrences and the messages holding it."""
-    return token_counts(tokenized_messages(spark, folder, ()))
+    return token_counts(tokenized_messages(spark, folder, (), keep=("tokens",)))
 
 
 TOKEN_DOCUMENT_FREQUENCY_SQL = (
@@ -99,7 +99,7 @@ MIN_COUNTS = (1, 2, 5, 10, 100, 1000)
 
 def vocab_size_by_min_count(spark: SparkSession, folder: str, min_counts=MIN_COUNTS) -> DataFrame:
     """Vocabulary size and token coverage at several minimum counts, from one aggregate."""
-    counts = token_counts(tokenized_messages(spark, folder, ()))
+    counts = token_counts(tokenized_messages(spark, folder, (), keep=("tokens",)))
     aggs = [F.sum("n_occurrences").alias("total")]
     for m in min_counts:
         keep = F.col("n_occurrences") >= m
@@ -127,10 +127,10 @@ def longest_tweets(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
     ``orderBy().limit()`` plans as a take-ordered step: each partition keeps its own top
     ``k`` and only those reach the final merge."""
-    df = tokenized_messages(spark, folder, ("label",))
-    top = (df.select("tweet_id", F.col("n_tokens").cast("int").alias("n_tokens"),
-                     F.char_length("tweet").cast("int").alias("n_chars"), "label")
-           .orderBy(F.col("n_tokens").desc(), F.col("tweet_id")).limit(k))
+    df = message_features(spark, folder, {
+        "n_tokens": F.size(tokenize(clean_text("tweet"))).cast("int"),
+        "n_chars": F.char_length("tweet").cast("int"), "label": "label"})
+    top = df.orderBy(F.col("n_tokens").desc(), F.col("tweet_id")).limit(k)
     w = Window.orderBy(F.col("n_tokens").desc(), F.col("tweet_id"))
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "tweet_id", "n_tokens", "n_chars", "label")
@@ -147,9 +147,9 @@ def duplicate_clean_texts(spark: SparkSession, folder: str) -> DataFrame:
 
     The distinct label ids of a text are a set of at most three values, so the aggregate
     stays small even for a templated text shared by a large share of all messages."""
-    df = tokenized_messages(spark, folder, ("label",)).where(F.col("clean_text") != "")
-    return (df.withColumn("label_id", label_id("label"))
-            .groupBy("clean_text").agg(
+    df = message_features(spark, folder, {"clean_text": clean_text("tweet"), "label_id": label_id("label")},
+                          F.col("clean_text") != "")
+    return (df.groupBy("clean_text").agg(
                 F.count(F.lit(1)).alias("n_messages"),
                 F.count("label_id").alias("n_labeled"),
                 F.size(F.collect_set("label_id")).cast("long").alias("n_label_ids"))
@@ -166,11 +166,9 @@ DUPLICATE_CLEAN_TEXTS_SQL = (
 
 def daily_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Labeled messages per UTC posting day and class."""
-    df = messages(spark, folder, ["created_at", "label"])
-    return (df.where(F.col("created_at").isNotNull())
-            .select(utc_day("created_at").alias("day"), label_id("label").alias("label_id"))
-            .where(F.col("label_id").isNotNull())
-            .groupBy("day", "label_id").agg(F.count(F.lit(1)).alias("n_messages")))
+    df = message_features(spark, folder, {"day": utc_day("created_at"), "label_id": label_id("label")},
+                          F.col("day").isNotNull() & F.col("label_id").isNotNull())
+    return df.groupBy("day", "label_id").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 DAILY_LABEL_COUNTS_SQL = (
@@ -184,14 +182,12 @@ def label_mix_by_author(spark: SparkSession, folder: str) -> DataFrame:
 
     One account can hold a large share of all rows; the counts combine map-side, so its
     group arrives pre-aggregated."""
-    df = messages(spark, folder, ["author_id", "label"])
-    lid = label_id("label")
-    return (df.where(F.col("author_id").isNotNull()).withColumn("label_id", lid)
-            .where(F.col("label_id").isNotNull())
-            .groupBy("author_id").agg(
-                F.count(F.lit(1)).alias("n_messages"),
-                *[F.sum((F.col("label_id") == k).cast("long")).alias(n)
-                  for k, n in enumerate(["n_neg", "n_neu", "n_pos"])]))
+    df = message_features(spark, folder, {"author_id": "author_id", "label_id": label_id("label")},
+                          F.col("author_id").isNotNull() & F.col("label_id").isNotNull())
+    return df.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        *[F.sum((F.col("label_id") == k).cast("long")).alias(n)
+          for k, n in enumerate(["n_neg", "n_neu", "n_pos"])])
 
 
 LABEL_MIX_BY_AUTHOR_SQL = (
@@ -253,7 +249,7 @@ def vocab_growth_by_load(spark: SparkSession, folder: str) -> DataFrame:
 
     A token's first load is the minimum load_id over its messages (a partial aggregate);
     the running sum runs over the per-load table, one row per load."""
-    df = tokenized_messages(spark, folder, ("load_id",))
+    df = tokenized_messages(spark, folder, ("load_id",), keep=("tokens",))
     per_load = df.groupBy("load_id").agg(F.count(F.lit(1)).alias("n_messages"))
     first = (df.select("load_id", F.explode("tokens").alias("token"))
              .groupBy("token").agg(F.min("load_id").alias("load_id"))

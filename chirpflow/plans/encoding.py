@@ -26,7 +26,7 @@ BROADCAST_EMBEDDING_ROWS = 2_000_000
 
 def encoded_messages(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Every message (one per tweet_id) with ``ids`` under the stored model vocabulary."""
-    msgs = tokenized_messages(spark, folder, tuple(c for c in keep if c not in ("tokens",)))
+    msgs = tokenized_messages(spark, folder, tuple(c for c in keep if c not in ("tokens",)), keep=("tokens",))
     vocab = read_table(spark, folder, "model_vocab")
     return encode(msgs, vocab, keep=tuple(keep))
 
@@ -82,7 +82,7 @@ def padding_overhead(spark: SparkSession, folder: str, batch_size: int = 32) ->
     """Per scoring batch: rows, padded length, real and padded token slots.
 
     An ids array has one entry per token, so only token counts are needed: no lookup."""
-    lengths = tokenized_messages(spark, folder, ()).select("tweet_id", "n_tokens").checkpoint()
+    lengths = tokenized_messages(spark, folder, (), keep=("n_tokens",)).checkpoint()
     batched = ordered_batches(lengths, "tweet_id", batch_size)
     per_batch = batched.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("n_tokens").cast("int").alias("max_len"),

@@ -52,3 +52,17 @@ def scored_rows(spark: SparkSession, folder: str, epochs: Sequence[int] | None =
 def corrections(spark: SparkSession, folder: str) -> DataFrame:
     """``relabels`` with repeated rows once. A relabel_id identifies a row."""
     return read_table(spark, folder, "relabels").dropDuplicates(["relabel_id"])
+
+
+def message_features(spark: SparkSession, folder: str, exprs: dict, where=None) -> DataFrame:
+    """Per-message values computed on the stored rows, then one row per tweet_id.
+
+    Rows sharing a tweet_id are exact copies, so every expression of a row has the same
+    value on each copy. Computing the values (and applying ``where``, written over their
+    names) before removing repeats means the de-duplication shuffle carries only these
+    narrow results and only the rows that pass, never the raw texts."""
+    raw = read_table(spark, folder, "tweets")
+    df = raw.select("tweet_id", *[(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in exprs.items()])
+    if where is not None:
+        df = df.where(where)
+    return df.dropDuplicates(["tweet_id"])
