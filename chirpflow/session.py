@@ -91,3 +91,17 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="chirpflow")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def write_once(df, path: str):
+    """Write ``df`` as Parquet at ``path`` unless a completed write is already there, and
+    return the table read back.
+
+    Jobs use this for outputs that a resumed or replayed run computes again from the same
+    inputs: a complete earlier result is reused, and an interrupted one (which Spark's
+    commit protocol leaves without ``_SUCCESS`` and without visible files) is written over
+    by appending, so nothing an earlier run made is deleted."""
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -27,6 +27,7 @@ from chirpflow.operators.vocab import encode_tokens
 from chirpflow.plans.corpus import LATE_HOURS
 from chirpflow.sources.csv_files import CSV_OPTIONS, CSV_SCHEMA, parse_records
 from chirpflow.sources.tables import TWEET_COLUMNS
+from chirpflow.session import write_once
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -40,7 +41,7 @@ def _upsert_log(out: str, transform: Callable[[DataFrame], DataFrame] | None = N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_once(rows, f"{out}/batch={batch_id}")
 
     return write
 
@@ -154,11 +155,10 @@ def stream_late_row_quarantine(tweets: DataFrame, out: str, checkpoint: str,
         late = F.col("created_at").isNotNull() & (delay > LATE_HOURS)
         tagged = batch.withColumn("_late", F.coalesce(late, F.lit(False))).withColumn("delay_hours", delay)
         tagged.persist()
-        (tagged.where(F.col("_late"))
-         .select("tweet_id", "load_id", "created_at", "loaded_at", "delay_hours")
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
-        (tagged.where(~F.col("_late")).select(*TWEET_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out}/main/batch={batch_id}"))
+        write_once(tagged.where(F.col("_late"))
+                   .select("tweet_id", "load_id", "created_at", "loaded_at", "delay_hours"),
+                   f"{out}/quarantine/batch={batch_id}")
+        write_once(tagged.where(~F.col("_late")).select(*TWEET_COLUMNS), f"{out}/main/batch={batch_id}")
         tagged.unpersist()
 
     return _start(fresh.writeStream.foreachBatch(route), checkpoint, available_now)
@@ -239,15 +239,15 @@ def stream_ingest_files(spark: SparkSession, landing: str, out: str, checkpoint:
             seen = spark.read.parquet(*[f"{out}/files/{d}" for d in seen_batches]).select("file_id")
             raw = raw.join(seen, "file_id", "left_anti")
         records = parse_records(raw).persist()
-        records.where(F.col("error")).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        write_once(records.where(F.col("error")), f"{out}/quarantine/batch={batch_id}")
         clean = F.coalesce(clean_text("text"), F.lit(""))
-        (records.where(~F.col("error")).withColumn("label_id", label_id("label"))
-         .where(F.col("label_id").isNotNull())
-         .select("file_id", "record_no", clean.alias("clean_text"), "label_id")
-         .withColumn("tokens", tokenize("clean_text"))
-         .select("file_id", "record_no", "clean_text", "tokens", "label_id")
-         .write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}"))
-        records.select("file_id").distinct().write.mode("overwrite").parquet(f"{out}/files/batch={batch_id}")
+        write_once(records.where(~F.col("error")).withColumn("label_id", label_id("label"))
+                   .where(F.col("label_id").isNotNull())
+                   .select("file_id", "record_no", clean.alias("clean_text"), "label_id")
+                   .withColumn("tokens", tokenize("clean_text"))
+                   .select("file_id", "record_no", "clean_text", "tokens", "label_id"),
+                   f"{out}/rows/batch={batch_id}")
+        write_once(records.select("file_id").distinct(), f"{out}/files/batch={batch_id}")
         records.unpersist()
 
     return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)
