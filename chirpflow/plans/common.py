@@ -47,8 +47,9 @@ def labeled_tokens(spark: SparkSession, folder: str, extra=(), keep=("clean_text
 
 
 def message_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """``(tweet_id, label_id)`` for every message; label_id null without a valid label."""
-    return messages(spark, folder, ["label"]).select("tweet_id", label_id("label").alias("label_id"))
+    """``(tweet_id, label_id)`` for every message; label_id null without a valid label.
+    The id is computed before repeats are removed, so only two numbers are shuffled."""
+    return message_features(spark, folder, {"label_id": label_id("label")})
 
 
 def scored(spark: SparkSession, folder: str, epochs=None, labeled_only: bool = True) -> DataFrame:

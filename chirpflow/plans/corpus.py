@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions import clean_text, hours_between, label_id, tokenize, utc_day
 from chirpflow.plans.cleaning import CLEAN_SQL_EXPR, LABEL_ID_SQL_EXPR, MESSAGES_SQL, TOKENS_SQL_EXPR
+from chirpflow.operators.ranking import running_offsets
 from chirpflow.plans.common import labeled_tokens, tokenized_messages, write_job_table
 from chirpflow.sources.tables import TWEET_COLUMNS, message_features, messages, read_table
 
@@ -256,8 +257,8 @@ def vocab_growth_by_load(spark: SparkSession, folder: str) -> DataFrame:
              .groupBy("load_id").agg(F.count(F.lit(1)).alias("n_new_tokens")))
     joined = per_load.join(first, "load_id", "left").withColumn(
         "n_new_tokens", F.coalesce(F.col("n_new_tokens"), F.lit(0)).cast("long"))
-    w = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.withColumn("vocab_size", F.sum("n_new_tokens").over(w).cast("long"))
+    return running_offsets(joined, "load_id", "n_new_tokens").select(
+        "load_id", "n_messages", "n_new_tokens", (F.col("_offset") + F.col("n_new_tokens")).alias("vocab_size"))
 
 
 VOCAB_GROWTH_BY_LOAD_SQL = (

@@ -17,7 +17,7 @@ from chirpflow.operators import metrics
 from chirpflow.operators.relabels import apply_corrections
 from chirpflow.plans.cleaning import LABEL_ID_SQL_EXPR, MESSAGES_SQL
 from chirpflow.plans.common import message_labels, scored, write_job_table
-from chirpflow.sources.tables import corrections, messages, read_table
+from chirpflow.sources.tables import corrections, message_features, messages, read_table
 
 # DuckDB view of the scored rows: retried rows once, joined to labeled messages, with the
 # prediction (first index of the largest logit) and the row's cross-entropy.
@@ -31,6 +31,9 @@ SCORED_SQL = (
     f"JOIN {_MSG_LABELS_SQL} m USING (tweet_id) WHERE m.label_id IS NOT NULL)")
 HELD_OUT_SQL = f"(SELECT * FROM {SCORED_SQL} WHERE epoch = 0)"
 
+# Row tables up to this size are broadcast to the joins that filter by them.
+SMALL_ROWS = 1_000_000
+
 
 def cross_entropy_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Mean softmax cross-entropy per logged batch, over labeled messages only."""
@@ -116,7 +119,12 @@ def misclassified_examples(spark: SparkSession, folder: str, k: int = 20) -> Dat
     w = Window.partitionBy("run_id", "label_id").orderBy(F.col("loss").desc(), F.col("tweet_id"))
     top = (rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
            .select("run_id", "label_id", "rank", "tweet_id", "prediction", "loss"))
-    texts = messages(spark, folder, ["tweet"])
+    top = top.checkpoint()
+    n_top = top.count()
+    ids = top.select("tweet_id").distinct()
+    ids = F.broadcast(ids) if n_top <= SMALL_ROWS else ids
+    texts = (read_table(spark, folder, "tweets").select("tweet_id", "tweet")
+             .join(ids, "tweet_id", "left_semi").dropDuplicates(["tweet_id"]))
     return top.join(texts, "tweet_id", "left").select(
         "run_id", "label_id", "rank", "tweet_id", "prediction", "loss", "tweet")
 
@@ -232,8 +240,8 @@ def predicted_class_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     runs = read_table(spark, folder, "run_scores").where(F.col("epoch") == 0)
     runs = (runs.select("run_id", "tweet_id", "logits").repartition("tweet_id")
             .dropDuplicates(["tweet_id", "run_id"]))
-    msgs = (messages(spark, folder, ["created_at", "label"]).where(F.col("created_at").isNotNull())
-            .select("tweet_id", utc_day("created_at").alias("day"), label_id("label").alias("label_id")))
+    msgs = message_features(spark, folder, {"day": utc_day("created_at"), "label_id": label_id("label")},
+                            F.col("day").isNotNull())
     rows = runs.join(msgs, "tweet_id").withColumn("prediction", prediction("logits"))
     n_lab = F.count("label_id")
     aggs = [F.count(F.lit(1)).alias("n_rows")]
