@@ -113,3 +113,23 @@ def running_offsets(df: DataFrame, order_col: str, size_col: str, n_parts: int =
     return (local.join(F.broadcast(off_df), "_part")
             .withColumn("_offset", F.col("_base") + F.col("_local"))
             .drop("_part", "_base", "_local"))
+
+
+# Target rows per bucket when numbering rows in order: each bucket is one window task.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def range_ranked(df: DataFrame, order_cols: Sequence[str], name: str,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``name``, the 1-based position of each row in ``order_cols`` order (unique).
+
+    Rows are range-partitioned into ordered buckets of about ``rows_per_bucket`` rows
+    (their number grows with the data), the bucketed table is checkpointed so buckets stay
+    fixed, and ``global_rank`` numbers them."""
+    n_rows = df.count()
+    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    bucketed = (df.repartitionByRange(n_buckets, *order_cols)
+                .withColumn("_range_bucket", F.spark_partition_id().cast("long"))
+                .checkpoint())
+    ranked, _ = global_rank(bucketed, list(order_cols), F.col("_range_bucket"), name)
+    return ranked.drop("_range_bucket")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chirpflow.operators.ranking import global_rank, quantile_bucket
+from chirpflow.operators.ranking import range_ranked
 
 PAD, UNK = "<PAD>", "<UNK>"
 PAD_ID, UNK_ID = 0, 1
@@ -46,17 +46,15 @@ def build_vocab(
     rows: DataFrame,
     tokens_col: str = "tokens",
     rank_col: str = "split_rank",
-    n_buckets: int = 64,
 ) -> DataFrame:
     """Vocabulary of ``rows`` (usually the train split), ids in first-occurrence order.
 
-    The distinct-token table is checkpointed, then numbered in ordered buckets whose
-    boundaries come from approximate quantiles of first occurrence, so early rows, which
-    introduce most tokens, do not all land in one bucket."""
+    The distinct-token table is numbered in range-partitioned buckets of first
+    occurrence, whose bounds Spark samples from the data, so early rows, which introduce
+    most tokens, do not all land in one bucket."""
     spark = rows.sparkSession
-    first = first_occurrences(rows, tokens_col, rank_col).checkpoint()
-    bucket = quantile_bucket(first, "first", n_buckets)
-    ranked, _ = global_rank(first, ["first"], bucket, "_rank")
+    first = first_occurrences(rows, tokens_col, rank_col)
+    ranked = range_ranked(first, ["first"], "_rank")
     vocab = ranked.select("token", (F.col("_rank") + 1).alias("token_id"))
     return reserved_rows(spark).unionByName(vocab)
 
