@@ -57,9 +57,21 @@ def normalize_text(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(_col(c)), WS_RUN_PATTERN, " "))
 
 
+# Steps 3 and 4 together: after non-ASCII characters are gone only ASCII whitespace is
+# left, so keeping ASCII letters, digits, underscore and ASCII whitespace in one pass gives
+# the same text as the two steps in turn.
+ASCII_WS = r"\x09-\x0D\x1C-\x20"
+NOT_ASCII_WORD_OR_SPACE = f"[^A-Za-z0-9_{ASCII_WS}]+"
+ASCII_WS_RUN = f"[{ASCII_WS}]+"
+
+
 def clean_text(c: Column | str) -> Column:
-    """All six cleaning steps in order. Null stays null; an empty result is kept."""
-    return normalize_text(remove_punctuation(remove_non_ascii(remove_mentions(remove_urls(c)))))
+    """All six cleaning steps in order. Null stays null; an empty result is kept.
+
+    Steps 3 and 4 run as one pass, and the final whitespace step needs only the ASCII
+    whitespace class, since nothing else survives."""
+    kept = F.regexp_replace(remove_mentions(remove_urls(c)), NOT_ASCII_WORD_OR_SPACE, "")
+    return F.trim(F.regexp_replace(F.lower(kept), ASCII_WS_RUN, " "))
 
 
 def tokenize(clean: Column | str) -> Column:
