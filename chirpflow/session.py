@@ -93,7 +93,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def write_once(df, path: str):
+def write_once(df, path: str, row_group_bytes: int | None = None):
     """Write ``df`` as Parquet at ``path`` unless a completed write is already there, and
     return the table read back.
 
@@ -103,5 +103,8 @@ def write_once(df, path: str):
     by appending, so nothing an earlier run made is deleted."""
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+        writer = df.write.mode("append")
+        if row_group_bytes:
+            writer = writer.option("parquet.block.size", str(row_group_bytes))
+        writer.parquet(path)
     return spark.read.parquet(path)
