@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions import clean_text, label_id, prediction, row_loss, tokenize
 from chirpflow.session import new_work_dir
-from chirpflow.sources.tables import message_features, messages, read_table
+from chirpflow.sources.tables import message_features, read_table
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chirpflow.functions import confidence, label_id, prediction, row_loss, utc_day
+from chirpflow.functions import confidence, label_id, prediction, utc_day
 from chirpflow.functions.labels import CLASS_NAMES
 from chirpflow.operators import metrics
 from chirpflow.operators.relabels import apply_corrections
