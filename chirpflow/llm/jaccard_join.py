@@ -4,9 +4,10 @@ Each set is hashed into a bit sketch: every shingle flips one bit. Two sketches
 in at most as many bits as the sets' symmetric difference has shingles, and a Jaccard limit
 bounds that difference. Per size band the sketch is cut into a few more 64-bit blocks than
 the bound allows to differ, so two linked sets agree on a known number of blocks
-(pigeonhole), and it is enough to index each set under its ``bound + 1`` fullest blocks.
-Sets that share an indexed block are candidates; the Hamming distance of their whole
-sketches discards most, and the rest are verified on their texts.
+(pigeonhole), and it is enough to index each set under its ``bound + MIN_SHARED`` fullest
+blocks for linked sets to share ``MIN_SHARED`` of them. Sets that do are candidates; the
+Hamming distance of their whole sketches discards most, and the rest are verified on their
+texts.
 
 Equal sets count as one throughout, and groups of near copies are first linked to their
 best-connected member; only members that remain apart are compared with each other, in
@@ -25,10 +26,17 @@ from chirpflow.llm.components import block_pairs, connected_components
 from chirpflow.llm.hashing import mix, shingle_set
 from chirpflow.llm.tables import map_batches, materialize, read_table
 
+# Indexed blocks that linked sets share at least. One would do, but is often shared by chance.
+MIN_SHARED = 3
 # Members of an index entry up to this many are compared directly, larger ones by pivot.
 DIRECT_MEMBERS = 8
-# Rows of a large index entry compared in one task, per side.
+# Rows of a large index entry compared with each other at a time, per side, and rows of
+# such comparisons handed to Python together.
 BLOCK_ROWS = 512
+ROWS_TOGETHER = 20_000
+# Sketch words compared at a time, and sets that a task remembers.
+COMPARED_WORDS = 1 << 21
+REMEMBERED_SETS = 1_000_000
 
 
 def _sketch(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -51,7 +59,7 @@ def max_difference(n: int | np.ndarray, m: int | np.ndarray, percent: int):
 
 
 def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set: it shares one with every different set it links with."""
+    """Index keys of a set: it shares ``MIN_SHARED`` with every different set it links with."""
     n = len(hashes)
     largest = 100 * n // percent  # the largest set it can link with
     keys = []
@@ -61,7 +69,7 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         if not differ:
             continue  # only an equal set is close enough
         allowed = max_difference(top, top, percent)
-        blocks = allowed + 1 + 3 * allowed // 10
+        blocks = allowed + MIN_SHARED + 3 * allowed // 10
         place = ((hashes >> np.uint64(20)) % np.uint64(blocks)) * np.uint64(64) + (hashes >> np.uint64(58))
         counts = np.bincount(place.astype(np.int64), minlength=64 * blocks)
         patterns = np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
@@ -70,29 +78,37 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         # the block's content alone, so equal blocks rank alike in every set.
         rank = ((np.uint64(64) - np.bitwise_count(patterns).astype(np.uint64)) << np.uint64(56)) \
             | (key >> np.uint64(8))
-        keys.append(key[np.argpartition(rank, differ)[:differ + 1]])
+        keys.append(key[np.argpartition(rank, differ + MIN_SHARED - 1)[:differ + MIN_SHARED]])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
 def _describe(width: int, percent: int):
-    """Per document: id, set size, set hash, sketch and index keys."""
-    def work(batch: pa.RecordBatch):
+    """Per document: id, set size, set hash, sketch and index keys. A copy of a set that the
+    same task has described already gets no keys."""
+    def work(batch: pa.RecordBatch, seen: set[int]):
         sizes, set_ids, sketches, keys = [], [], [], []
+        if len(seen) > REMEMBERED_SETS:
+            seen.clear()
         for text in batch.column(1):
             s = shingle_set(text.as_py(), width)
             sizes.append(len(s))
             # Zero-sized sets keep no identity: they link with nothing.
-            set_ids.append(int(mix(np.bitwise_xor.reduce(mix(s))[None] + s.sum())[0].view(np.int64))
-                           if len(s) else None)
+            set_id = int(mix(np.bitwise_xor.reduce(mix(s))[None] + s.sum())[0].view(np.int64)) if len(s) else None
+            set_ids.append(set_id)
             sketches.append(_sketch(s, max(64, 2 << len(s).bit_length())).tobytes() if len(s) else None)
-            keys.append(block_keys(s, percent).view(np.int64))
+            keys.append(block_keys(s if set_id not in seen else s[:0], percent).view(np.int64))
+            seen.add(set_id)
         offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()),
              pa.array(sketches, pa.binary()),
              pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.empty(0, np.int64))],
             ["id", "n", "set_id", "sketch", "keys"])
-    return lambda: work
+
+    def make():
+        seen: set[int] = set()
+        return lambda batch: work(batch, seen)
+    return make
 
 
 def _near_sketches(percent: int):
@@ -122,27 +138,31 @@ def _verify(width: int, percent: int):
     return lambda: work
 
 
-def _apart_in_block(percent: int):
-    """Pairs of different components in one block whose sketches are close enough."""
+def _apart_in_blocks(percent: int):
+    """Pairs of different components that meet in a block and have sketches close enough."""
     def work(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("set_id")
-        one_part = rows.block_i.iat[0] == rows.block_j.iat[0]
-        a = rows[rows.block_part == rows.block_i]
-        b = a if one_part else rows[rows.block_part == rows.block_j]
-        if a.empty or b.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        words = min(map(len, rows.sketch)) // 8
-        sketch_a, sketch_b = (np.stack([_fold(np.frombuffer(s, np.uint64), words) for s in x.sketch])
-                              for x in (a, b))
-        found = []
-        for k in range(len(a)):
-            bits = np.bitwise_count(sketch_b ^ sketch_a[k]).sum(axis=1)
-            near = (bits <= max_difference(b.n.to_numpy(), a.n.iat[k], percent)) \
-                & (b.component.to_numpy() != a.component.iat[k])
-            if one_part:
-                near[:k + 1] = False
-            found.append(pd.DataFrame({"a": a.set_id.iat[k], "b": b.set_id.to_numpy()[near]}))
-        return pd.concat(found).astype("int64")
+        rows = rows.sort_values(["key", "block_i", "block_j"], ignore_index=True)
+        block = rows[["key", "block_i", "block_j"]].to_numpy()
+        starts = np.flatnonzero(np.any(block[1:] != block[:-1], axis=1)) + 1
+        set_id, n, component, part = (rows[c].to_numpy() for c in ("set_id", "n", "component", "block_part"))
+        sketches = [np.frombuffer(s, np.uint64) for s in rows.sketch]
+        found = [np.empty((0, 2), np.int64)]
+        for start, stop in zip([0, *starts], [*starts, len(rows)]):
+            here = np.arange(start, stop)
+            words = min(len(sketches[i]) for i in here)
+            folded = np.stack([_fold(sketches[i], words) for i in here])
+            low, high = block[start, 1:]
+            a, b = here[part[here] == low], here[part[here] == high]
+            step = max(1, COMPARED_WORDS // (words * max(1, len(b))))
+            for some in (a[i:i + step] for i in range(0, len(a), step)):
+                bits = np.bitwise_count(folded[some - start][:, None] ^ folded[b - start]).sum(axis=2, dtype=np.int64)
+                near = (bits <= max_difference(n[some][:, None], n[b], percent)) \
+                    & (component[some][:, None] != component[b])
+                if low == high:
+                    near &= some[:, None] < b
+                i, j = np.nonzero(near)
+                found.append(np.stack([set_id[some[i]], set_id[b[j]]], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
     return work
 
 
@@ -173,7 +193,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     few = members.where(F.col("members") <= DIRECT_MEMBERS)
     direct = (few.select("key", F.col("set_id").alias("a"))
-              .join(few.select("key", F.col("set_id").alias("b")), "key").where("a < b").select("a", "b"))
+              .join(few.select("key", F.col("set_id").alias("b")), "key").where("a < b")
+              .groupBy("a", "b").agg(F.count_distinct("key").alias("shared"))
+              .where(F.col("shared") >= MIN_SHARED).select("a", "b"))
     many = members.where(F.col("members") > DIRECT_MEMBERS)
     weight = many.groupBy("set_id").agg(F.sum("members").alias("weight"))
     pivots = (many.join(weight, "set_id").groupBy("key")
@@ -191,9 +213,10 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                       F.count("*").alias("rows")).where("_low < _high").drop("_low", "_high"))
     apart = (placed.join(open_keys, "key")
              .join(known.select("set_id", "n", "sketch"), "set_id"))
-    pairs = (block_pairs(apart, "set_id", F.col("rows"), BLOCK_ROWS)
-             .groupBy("key", "block_i", "block_j")
-             .applyInPandas(_apart_in_block(percent), "a long, b long"))
+    blocks = materialize(block_pairs(apart.distinct(), "set_id", F.col("rows"), BLOCK_ROWS), "apart")
+    together = max(1, blocks.count() // ROWS_TOGETHER)
+    pairs = (blocks.groupBy(F.pmod(F.xxhash64("key", "block_i", "block_j"), F.lit(together)).alias("slot"))
+             .applyInPandas(_apart_in_blocks(percent), "a long, b long"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _linked(source, known, pairs, width, percent, False)
     groups = connected_components(
