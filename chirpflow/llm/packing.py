@@ -27,8 +27,9 @@ SEQUENCE = 4096
 SEPARATOR = 1
 # Pieces packed together in one task.
 GROUP_PIECES = 4_000
-# Branches that bin completion may try in a group before the best solution so far stands.
-MAX_BRANCHES = 20_000
+# Work that bin completion may do in a group before the best solution so far stands: free
+# pieces looked at, summed over branches. Two dives through a full group take about this much.
+MAX_WORK = 3_000_000
 # Fillings tried per sequence, and the largest free pieces they are chosen from.
 MAX_FILLINGS, CHOICES = 6, 24
 # Distinct white-space-separated chunks whose ids a task remembers.
@@ -154,16 +155,16 @@ def pack_group(lengths: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
     bin completion fills the bin of the largest free item in each undominated way, depth
     first, and gives up a branch once its wasted room rules out a better solution."""
     best = best_fit(lengths, capacity)
-    total, branches = sum(lengths), 0
+    total, work = sum(lengths), 0
     least = math.ceil(total / capacity)
     if len(best) <= least:
         return best
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     # A stack of (free items, bins so far, wasted room).
     stack = [(order, (), 0)]
-    while stack and branches < MAX_BRANCHES and len(best) > least:
+    while stack and work < MAX_WORK and len(best) > least:
         free, bins, waste = stack.pop()
-        branches += 1
+        work += len(free) + 1
         if waste > (len(best) - 1) * capacity - total:
             continue
         if not free:

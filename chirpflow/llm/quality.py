@@ -110,23 +110,24 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def _shares(histogram: Column) -> Column:
-    total = F.aggregate(histogram, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(histogram, lambda x: x / F.greatest(total, F.lit(1.0)))
+    total = F.greatest(F.aggregate(histogram, F.lit(0.0), lambda a, x: a + x), F.lit(1.0))
+    return F.transform(histogram, lambda x: x / total)
+
+
+def _entropy(shares: Column) -> Column:
+    """Sum of x * log2(x), which is 0 for x = 0."""
+    return F.aggregate(shares, F.lit(0.0), lambda a, x: a + x * F.log2(F.greatest(x, F.lit(1e-300))))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two arrays of shares."""
-    def term(x: Column, y: Column) -> Column:
-        return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
-
-    total = F.aggregate(F.zip_with(p, q, lambda x, y: term(x, y) + term(y, x)),
-                        F.lit(0.0), lambda a, x: a + x)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+    mean = F.zip_with(p, q, lambda x, y: (x + y) / 2)
+    return F.sqrt(F.greatest((_entropy(p) + _entropy(q)) / 2 - _entropy(mean), F.lit(0.0)))
 
 
-def _nearest(histogram: str, references: list[list[float]]) -> Column:
-    """Distance of a histogram column to the nearest reference; 0 without references."""
-    distances = [jensen_shannon(_shares(F.col(histogram)), F.array(*(F.lit(x / (sum(r) or 1.0)) for x in r)))
+def _nearest(shares: str, references: list[list[float]]) -> Column:
+    """Distance of a column of shares to the nearest reference; 0 without references."""
+    distances = [jensen_shannon(F.col(shares), F.array(*(F.lit(x / (sum(r) or 1.0)) for x in r)))
                  for r in references]
     return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
@@ -146,8 +147,9 @@ def judge_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text",
                        F.col(text_col).alias("_text"))
     counted = materialize(
         _features(rows).withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))),
-        "quality")
+                                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+        .withColumn("character_shares", _shares(F.col("characters")))
+        .withColumn("word_shares", _shares(F.col("words"))), "quality")
 
     def summed(column: str, size: int) -> Column:
         return F.array(*(F.sum(F.get(column, F.lit(i))) for i in range(size))).alias(column)
@@ -158,7 +160,8 @@ def judge_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text",
                                     & (characters <= MAX_REFERENCE_DISTANCE))
                       .groupBy("_lang").agg(summed("characters", len(CHARACTER_CLASSES) + 1),
                                             summed("words", len(WORDS) + 1)).collect())
-        characters, words = (_nearest(c, [r[c] for r in references]) for c in ("characters", "words"))
+        characters, words = (_nearest(shares, [r[counts] for r in references]) for shares, counts in
+                             (("character_shares", "characters"), ("word_shares", "words")))
     judged = counted.withColumn("character_distance", characters).withColumn("word_distance", words)
     compared = F.col("_lang").isNull() | F.col("_lang").isin(*COMMON_WORDS)
     far = compared & (
