@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chirpflow.session import checkpointed
+
 
 def hex_bucket(hex_col: Column | str, bits: int) -> Column:
     """Bucket in [0, 2**bits) from the leading bits of a hex digest (order-preserving)."""
@@ -97,13 +99,14 @@ def running_offsets(df: DataFrame, order_col: str, size_col: str, n_parts: int =
     ``order_col`` order (unique values).
 
     Rows are range-partitioned by ``order_col``, so partition i holds only keys below those
-    of partition i + 1; a window inside each partition gives the local running sum, and
+    of partition i + 1, and stored, since Spark samples the ranges anew whenever it computes
+    them; a window inside each partition gives the local running sum, and
     the totals of the earlier partitions (one small row per partition) are added."""
-    parts = (df.repartitionByRange(n_parts, order_col)
-             .withColumn("_part", F.spark_partition_id()))
+    parts = checkpointed(df.repartitionByRange(n_parts, order_col)
+                         .withColumn("_part", F.spark_partition_id()))
     w = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = parts.withColumn("_local", F.coalesce(F.sum(size_col).over(w), F.lit(0)).cast("long"))
-    totals = local.groupBy("_part").agg(F.sum(size_col).cast("long").alias("_total")).collect()
+    totals = parts.groupBy("_part").agg(F.sum(size_col).cast("long").alias("_total")).collect()
     offsets, running = [], 0
     for row in sorted(totals, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running))
@@ -128,8 +131,7 @@ def range_ranked(df: DataFrame, order_cols: Sequence[str], name: str,
     fixed, and ``global_rank`` numbers them."""
     n_rows = df.count()
     n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
-    bucketed = (df.repartitionByRange(n_buckets, *order_cols)
-                .withColumn("_range_bucket", F.spark_partition_id().cast("long"))
-                .checkpoint())
+    bucketed = checkpointed(df.repartitionByRange(n_buckets, *order_cols)
+                            .withColumn("_range_bucket", F.spark_partition_id().cast("long")))
     ranked, _ = global_rank(bucketed, list(order_cols), F.col("_range_bucket"), name)
     return ranked.drop("_range_bucket")

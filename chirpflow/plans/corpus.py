@@ -212,11 +212,11 @@ def late_rows(df: DataFrame, late_hours: float = LATE_HOURS) -> DataFrame:
 def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of messages loaded more than two days after posting.
 
-    Writes the late messages to a quarantine table and the rest to a main table, and
-    returns the quarantine."""
+    Writes the late messages to a quarantine table and those on time to a main table, and
+    returns the quarantine. Messages without a posting time are in neither."""
     df = messages(spark, folder, TWEET_COLUMNS)
     late = late_rows(df).select("tweet_id", "load_id", "created_at", "loaded_at", "delay_hours")
-    on_time = df.join(late.select("tweet_id"), "tweet_id", "left_anti")
+    on_time = df.where(hours_between("created_at", "loaded_at") <= LATE_HOURS)
     write_job_table(spark, "late_loaded_rows", on_time, "main")
     return write_job_table(spark, "late_loaded_rows", late, "quarantine")
 

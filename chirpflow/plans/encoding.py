@@ -19,6 +19,7 @@ from chirpflow.operators.vocab import UNK_ID, encode_tokens as encode, maybe_bro
 from chirpflow.plans.cleaning import LABEL_ID_SQL_EXPR, MESSAGES_SQL, TOKENS_SQL_EXPR
 from chirpflow.plans.common import tokenized_messages
 from chirpflow.sources.tables import read_table
+from chirpflow.session import checkpointed
 
 # Embedding tables up to this many rows are broadcast to the lookup join.
 BROADCAST_EMBEDDING_ROWS = 2_000_000
@@ -65,7 +66,7 @@ EMBED_TOKENS_SQL = (f"WITH o AS (SELECT tweet_id, CAST(generate_subscripts(ids,
 def pad_batches(spark: SparkSession, folder: str, batch_size: int = 32) -> DataFrame:
     """Messages in tweet_id order in batches of ``batch_size``, ids right-padded with 0 to
     the batch's longest."""
-    ids = encoded_messages(spark, folder).checkpoint()
+    ids = checkpointed(encoded_messages(spark, folder))
     batched = ordered_batches(ids, "tweet_id", batch_size)
     return pad_rows(batched, "ids", "padded").select("tweet_id", "batch_id", "slot", "padded")
 
@@ -82,7 +83,7 @@ def padding_overhead(spark: SparkSession, folder: str, batch_size: int = 32) ->
     """Per scoring batch: rows, padded length, real and padded token slots.
 
     An ids array has one entry per token, so only token counts are needed: no lookup."""
-    lengths = tokenized_messages(spark, folder, (), keep=("n_tokens",)).checkpoint()
+    lengths = checkpointed(tokenized_messages(spark, folder, (), keep=("n_tokens",)))
     batched = ordered_batches(lengths, "tweet_id", batch_size)
     per_batch = batched.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("n_tokens").cast("int").alias("max_len"),

@@ -9,28 +9,37 @@ trains with distributed L-BFGS over the feature vectors.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chirpflow.operators import metrics
-from chirpflow.operators.vocab import UNK, UNK_ID, encode_tokens
+from chirpflow.operators.vocab import encode_tokens
 from chirpflow.plans.common import write_table
 from chirpflow.plans.prepare import labeled_rows, prepare_messages
 from chirpflow.session import new_work_dir
 from chirpflow.sources.tables import messages
 
-# Largest vocabulary handed to the driver to build the count vectorizer.
-MAX_VOCAB = 5_000_000
+def count_features(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Rows with the entries of a sparse vector of token counts: ``features`` is the struct in
+    which Spark stores such a vector, as wide as the vocabulary."""
+    size = vocab.count()
+    distinct = F.array_sort(F.array_distinct("ids"))
+    counts = F.transform("_distinct", lambda d: F.size(F.filter("ids", lambda i: i == d)).cast("double"))
+    return (encode_tokens(rows, vocab, keep=("label_id", "split")).withColumn("_distinct", distinct)
+            .withColumn("features", F.struct(
+                F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+                F.col("_distinct").cast("array<int>").alias("indices"), counts.alias("values")))
+            .drop("_distinct"))
 
 
-def count_features(rows: DataFrame, vocab: DataFrame, vocab_tokens: list[str]) -> DataFrame:
-    """Rows with ``features``: counts of vocabulary tokens, unknown tokens as ``<UNK>``."""
-    enc = encode_tokens(rows, vocab, keep=("label_id", "split", "tokens"))
-    known = F.zip_with("tokens", "ids", lambda t, i: F.when(i == F.lit(UNK_ID), F.lit(UNK)).otherwise(t))
-    cv = CountVectorizerModel.from_vocabulary(vocab_tokens, inputCol="vocab_tokens", outputCol="features")
-    return cv.transform(enc.withColumn("vocab_tokens", known))
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Stored count features, with ``features`` as a vector column."""
+    schema = T.StructType([T.StructField("tweet_id", T.LongType()), T.StructField("split", T.StringType()),
+                           T.StructField("label_id", T.IntegerType()), T.StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def train_linear_classifier(spark: SparkSession, folder: str, reg: float = 1e-5,
@@ -39,12 +48,10 @@ def train_linear_classifier(spark: SparkSession, folder: str, reg: float = 1e-5,
     return the test report."""
     work = new_work_dir(spark, "train_linear_classifier")
     prep = prepare_messages(labeled_rows(messages(spark, folder, ["tweet", "label"])), work)
-    n_vocab = prep.vocab.count()
-    if n_vocab > MAX_VOCAB:
-        raise ValueError(f"vocabulary of {n_vocab} tokens exceeds {MAX_VOCAB}")
-    vocab_tokens = [r["token"] for r in prep.vocab.orderBy("token_id").collect()]
-    feats = write_table(count_features(prep.rows, prep.vocab, vocab_tokens)
-                        .select("tweet_id", "split", "label_id", "features"), f"{work}/features")
+    write_table(count_features(prep.rows, prep.vocab)
+                .select("tweet_id", "split", F.col("label_id").cast("int").alias("label_id"), "features"),
+                f"{work}/features")
+    feats = read_features(spark, f"{work}/features")
     lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
                             standardization=False, featuresCol="features", labelCol="label_id")
     model = lr.fit(feats.where(F.col("split") == "train").withColumn("label_id", F.col("label_id").cast("double")))

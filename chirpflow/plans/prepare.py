@@ -20,7 +20,7 @@ from chirpflow.operators.split import train_test_split as split_rows
 from chirpflow.operators.vocab import build_vocab as vocab_of
 from chirpflow.plans.cleaning import LABEL_ID_SQL_EXPR, MESSAGES_SQL, TOKENS_SQL_EXPR, CLEAN_SQL_EXPR
 from chirpflow.plans.common import write_table
-from chirpflow.session import new_work_dir
+from chirpflow.session import checkpointed, new_work_dir
 from chirpflow.sources.tables import messages
 
 PREPARED_COLUMNS = ["tweet_id", "clean_text", "tokens", "label_id", "split", "split_rank"]
@@ -81,9 +81,9 @@ def prepare_tweets_table(spark: SparkSession, folder: str) -> DataFrame:
 def train_test_split(spark: SparkSession, folder: str, test_size: float | int = 0.2,
                      seed: int = 42) -> DataFrame:
     """Seeded, exact-size split of the labeled messages: tweet_id, split, split_rank."""
-    ids = (messages(spark, folder, ["label"])
-           .select("tweet_id", label_id("label").alias("label_id"))
-           .where(F.col("label_id").isNotNull()).select("tweet_id").checkpoint())
+    ids = checkpointed(messages(spark, folder, ["label"])
+                       .select("tweet_id", label_id("label").alias("label_id"))
+                       .where(F.col("label_id").isNotNull()).select("tweet_id"))
     return split_rows(ids, "tweet_id", test_size, seed).select("tweet_id", "split", "split_rank")
 
 
@@ -95,10 +95,10 @@ def build_vocab(spark: SparkSession, folder: str) -> DataFrame:
 def assign_batches(spark: SparkSession, folder: str, epochs=(1, 2, 3, 4, 5), batch_size: int = 32,
                    seed: int = 42) -> DataFrame:
     """Train batches per epoch, reshuffled each epoch, and test batches in split order."""
-    ids = (messages(spark, folder, ["label"])
-           .select("tweet_id", label_id("label").alias("label_id"))
-           .where(F.col("label_id").isNotNull()).select("tweet_id").checkpoint())
-    split = split_rows(ids, "tweet_id", 0.2, seed).checkpoint()
+    ids = checkpointed(messages(spark, folder, ["label"])
+                       .select("tweet_id", label_id("label").alias("label_id"))
+                       .where(F.col("label_id").isNotNull()).select("tweet_id"))
+    split = checkpointed(split_rows(ids, "tweet_id", 0.2, seed))
     train = split.where(F.col("split") == "train").select("tweet_id", "split")
     test = (split_order_batches(split.where(F.col("split") == "test"), "split_rank", batch_size)
             .select("tweet_id", "split", F.lit(0).alias("epoch"), "batch_id", "slot"))

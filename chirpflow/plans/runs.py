@@ -18,6 +18,7 @@ from chirpflow.operators.relabels import apply_corrections
 from chirpflow.plans.cleaning import LABEL_ID_SQL_EXPR, MESSAGES_SQL
 from chirpflow.plans.common import message_labels, scored, write_job_table
 from chirpflow.sources.tables import corrections, message_features, messages, read_table
+from chirpflow.session import checkpointed
 
 # DuckDB view of the scored rows: retried rows once, joined to labeled messages, with the
 # prediction (first index of the largest logit) and the row's cross-entropy.
@@ -119,7 +120,7 @@ def misclassified_examples(spark: SparkSession, folder: str, k: int = 20) -> Dat
     w = Window.partitionBy("run_id", "label_id").orderBy(F.col("loss").desc(), F.col("tweet_id"))
     top = (rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
            .select("run_id", "label_id", "rank", "tweet_id", "prediction", "loss"))
-    top = top.checkpoint()
+    top = checkpointed(top)
     n_top = top.count()
     ids = top.select("tweet_id").distinct()
     ids = F.broadcast(ids) if n_top <= SMALL_ROWS else ids

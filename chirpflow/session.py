@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,13 +39,10 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/chirpflow/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str:
-    """Plain path of a ``file:`` URI, for the few steps that use Python file APIs."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored below the shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,7 +65,7 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,7 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     per session; it zips the package and adds it with ``addPyFile``, which is a no-op
     cost where the package is already installed on the executors."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     import shutil
@@ -93,18 +90,30 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def write_once(df, path: str, row_group_bytes: int | None = None):
+def write_once(df: DataFrame, path: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` unless a completed write is already there, and
     return the table read back.
 
     Jobs use this for outputs that a resumed or replayed run computes again from the same
-    inputs: a complete earlier result is reused, and an interrupted one (which Spark's
-    commit protocol leaves without ``_SUCCESS`` and without visible files) is written over
-    by appending, so nothing an earlier run made is deleted."""
+    inputs. Each attempt writes a folder of its own beside ``path``, which readers skip, and
+    gives it the name ``path`` once complete, so a stopped attempt never adds rows. An
+    incomplete folder that already has the name is set aside, not deleted."""
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        writer = df.write.mode("append")
+        folder = path.rstrip("/").rpartition("/")[0]
+        attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
+        writer = df.write
         if row_group_bytes:
             writer = writer.option("parquet.block.size", str(row_group_bytes))
-        writer.parquet(path)
+        writer.parquet(attempt)
+        if path_exists(spark, path) and not path_exists(spark, f"{path}/_SUCCESS"):
+            _rename(spark, path, f"{folder}/_incomplete-{uuid.uuid4().hex}")
+        if not path_exists(spark, path):
+            _rename(spark, attempt, path)
     return spark.read.parquet(path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, jpath = _fs(spark, source)
+    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"cannot rename {source} to {target}")

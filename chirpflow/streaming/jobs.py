@@ -223,12 +223,13 @@ def stream_ingest_files(spark: SparkSession, landing: str, out: str, checkpoint:
     """Parse and prepare each CSV export landing in ``landing/file_id=<id>/`` once.
 
     The file source hands whole files to each micro-batch; inside it, files whose id was
-    processed before (a re-sent copy) are skipped, records are parsed and numbered per
+    processed before (a re-sent copy) are skipped, of copies in one batch only the first is
+    read, records are parsed and numbered per
     file, errors go to ``out/quarantine`` and prepared rows to ``out/rows``; the batch's
     file ids are recorded last in ``out/files``."""
     schema = CSV_SCHEMA + ", file_id long"
     stream = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-              .option("basePath", landing).csv(landing))
+              .option("basePath", landing).csv(landing).withColumn("_file", F.input_file_name()))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         from chirpflow.session import list_dir
@@ -238,7 +239,8 @@ def stream_ingest_files(spark: SparkSession, landing: str, out: str, checkpoint:
         if seen_batches:
             seen = spark.read.parquet(*[f"{out}/files/{d}" for d in seen_batches]).select("file_id")
             raw = raw.join(seen, "file_id", "left_anti")
-        records = parse_records(raw).persist()
+        one_copy = batch.groupBy("file_id").agg(F.min("_file").alias("_file"))
+        records = parse_records(raw.join(one_copy, ["file_id", "_file"], "left_semi")).persist()
         write_once(records.where(F.col("error")), f"{out}/quarantine/batch={batch_id}")
         clean = F.coalesce(clean_text("text"), F.lit(""))
         write_once(records.where(~F.col("error")).withColumn("label_id", label_id("label"))

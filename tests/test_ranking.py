@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from chirpflow.operators.ranking import range_ranked, running_offsets
 
 
@@ -26,3 +28,11 @@ def test_running_offsets_match_prefix_sums(spark):
         want[k] = total
         total += n
     assert got == want
+
+
+def test_running_offsets_of_many_aggregated_rows(spark):
+    """Range bounds are sampled anew on every evaluation; offsets must not mix two of them."""
+    rows = (spark.range(400_000).groupBy((F.col("id") % 200_000).alias("k"))
+            .agg(F.count("*").alias("n"), F.max(F.sha2(F.col("id").cast("string"), 256)).alias("wide")))
+    wrong = running_offsets(rows, "k", "n").where(F.col("_offset") != 2 * F.col("k")).count()
+    assert wrong == 0
