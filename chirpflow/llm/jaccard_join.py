@@ -2,9 +2,9 @@
 
 Each set is hashed into a bit sketch: every shingle flips one bit. Two sketches then differ
 in at most as many bits as the sets' symmetric difference has shingles, and a Jaccard limit
-bounds that difference. Per size band the sketch is cut into a few more 64-bit blocks than
-the bound allows to differ, so two linked sets agree on a known number of blocks
-(pigeonhole), and it is enough to index each set under its ``bound + MIN_SHARED`` fullest
+bounds that difference. A second sketch has a few more 64-bit blocks than the bound of the
+set's size band; a shingle flips random bits of one block. Linked sets then agree on a known
+number of blocks (pigeonhole), and it is enough to index each set under its ``bound + MIN_SHARED`` fullest
 blocks for linked sets to share ``MIN_SHARED`` of them. Sets that do are candidates; the
 Hamming distance of their whole sketches discards most, and the rest are verified on their
 texts.
@@ -70,14 +70,17 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
             continue  # only an equal set is close enough
         allowed = max_difference(top, top, percent)
         blocks = allowed + MIN_SHARED + 3 * allowed // 10
-        place = ((hashes >> np.uint64(20)) % np.uint64(blocks)) * np.uint64(64) + (hashes >> np.uint64(58))
-        counts = np.bincount(place.astype(np.int64), minlength=64 * blocks)
-        patterns = np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
-        key = mix(patterns ^ mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)))
+        block = (hashes >> np.uint64(20)) % np.uint64(blocks)
+        order = np.argsort(block)
+        filled, starts, counts = np.unique(block[order], return_index=True, return_counts=True)
+        content = np.full(blocks, band, np.uint64)
+        content[filled] = np.bitwise_xor.reduceat(mix(hashes[order]), starts)
+        key = mix(content ^ mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)))
         # Fullest blocks first: nearly empty ones agree by chance. The order depends on
         # the block's content alone, so equal blocks rank alike in every set.
-        rank = ((np.uint64(64) - np.bitwise_count(patterns).astype(np.uint64)) << np.uint64(56)) \
-            | (key >> np.uint64(8))
+        size = np.zeros(blocks, np.uint64)
+        size[filled] = np.minimum(counts, 255)
+        rank = ((np.uint64(255) - size) << np.uint64(56)) | (key >> np.uint64(8))
         keys.append(key[np.argpartition(rank, differ + MIN_SHARED - 1)[:differ + MIN_SHARED]])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
@@ -183,8 +186,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     _describe(width, percent)), "shingle_sets")
     index = sets.select("set_id", F.explode("keys").alias("key"))
     shared = (index.groupBy("key")
-              .agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high"),
-                   F.count("*").alias("members")).where("_low < _high").drop("_low", "_high"))
+              .agg(F.count("*").alias("members")).where("members > 1"))
     members = materialize(index.join(shared, "key"), "shared_blocks")
     known = materialize(
         sets.where("id is not null").join(members.select("set_id").distinct(), "set_id", "left_semi")

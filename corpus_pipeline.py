@@ -21,8 +21,10 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return judge_quality(docs, docs.columns).where("quality.kept").select("row.*")
+    """Drop documents that the quality rules reject. Rows that share an id, or have none, stay
+    if one of them is good."""
+    good = judge_quality(docs, ["doc_id"]).where("quality.kept").select("row.doc_id").distinct()
+    return docs.join(good, docs.doc_id.eqNullSafe(good.doc_id), "left_semi")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
