@@ -6,6 +6,9 @@ of MinHash values make the template a candidate there. A window that covers the
 part of a template has a Jaccard similarity of at least ``MIN_CONTAINED / (2 + 1 -
 MIN_CONTAINED)`` = 0.36 with it, so 24 bands of one value each miss it with a probability
 below 0.00003. Candidates count only if enough of the template's shingles are really there.
+
+A window can share a template's minimum only if it holds the very shingle that has it, so
+windows are formed only around those shingles.
 """
 
 from __future__ import annotations
@@ -75,22 +78,38 @@ class Templates:
     names: list[str]
     shingles: list[np.ndarray]
     minima: dict[int, list[tuple[int, np.ndarray]]]  # window length -> (template, value per band)
+    anchors: np.ndarray  # shingles that have a template's minimum in some band
+    anchored: np.ndarray  # whether an anchor has these lowest 16 bits
 
     @classmethod
     def build(cls, texts: dict[str, list[str]]) -> Templates:
-        names, sets, minima = [], [], {}
+        names, sets, minima, anchors = [], [], {}, []
         for name, variants in texts.items():
             for text in variants:
                 hashes = np.unique(_shingles(text)[0])
                 length = 1 << (len(hashes) - 1).bit_length()
-                minima.setdefault(length, []).append((len(names), np.array(
-                    [_band(hashes, b).min() for b in range(BANDS)])))
+                ordered = np.stack([_band(hashes, b) for b in range(BANDS)])
+                minima.setdefault(length, []).append((len(names), ordered.min(axis=1)))
+                anchors.append(hashes[ordered.argmin(axis=1)])
                 names.append(name)
                 sets.append(hashes)
-        return cls(names, sets, minima)
+        anchors = np.unique(np.concatenate(anchors))
+        anchored = np.zeros(1 << 16, bool)
+        anchored[anchors & np.uint64(0xFFFF)] = True
+        return cls(names, sets, minima, anchors, anchored)
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """Templates that share a band with some window of the shingles."""
+        places = np.flatnonzero(self.anchored[hashes & np.uint64(0xFFFF)])
+        places = places[np.isin(hashes[places], self.anchors)]
+        if not len(places):
+            return set()
+        longest = max(self.minima)
+        return set().union(*(
+            self._sharing_a_band(hashes[max(0, run[0] - longest + 1):run[-1] + longest])
+            for run in np.split(places, np.flatnonzero(np.diff(places) > 2 * longest) + 1)))
+
+    def _sharing_a_band(self, hashes: np.ndarray) -> set[int]:
         found: set[int] = set()
         longest = max(self.minima)
         for b in range(BANDS):
