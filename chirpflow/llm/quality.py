@@ -30,12 +30,12 @@ COMMON_WORDS = {
 }
 WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
 
-# Character classes counted by deleting everything else; the rest of the text is the last class.
+# Character classes counted by deleting everything else. White space is counted along with the
+# words, and the rest of the text is the last class.
 CHARACTER_CLASSES = {
-    "lower": r"[^\p{L}]+|\p{Lu}+",
+    "lower": r"[\P{L}\p{Lu}]+",
     "upper": r"\P{Lu}+",
     "digit": r"\P{Nd}+",
-    "space": r"[^\x20\x09-\x0D]+",
     "punctuation": r"""[^.,;:!?'"()-]+""",
 }
 
@@ -83,19 +83,23 @@ def _features(rows: DataFrame) -> DataFrame:
     df = rows.withColumn("_text", text).withColumn(
         "_words", F.array_remove(F.split("_text", SPACES + "+"), ""))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    found = F.regexp_extract_all(F.lower("_text"),
-                                 F.lit(r"(?<!\p{L})(?:" + "|".join(WORDS) + r")(?!\p{L})"), F.lit(0))
-    df = _repeated_words(df.withColumn("_lines", lines))
+    # The first lookahead passes over longer words without trying each common one.
+    short = r"(?=\p{L}{1,%d}(?!\p{L}))" % max(map(len, WORDS))
+    found = F.regexp_extract_all(F.lower("_text"), F.lit(
+        r"(?<!\p{L})" + short + "(?:" + "|".join(WORDS) + r")(?!\p{L})"), F.lit(0))
+    df = _repeated_words(df.withColumn("_lines", lines).withColumn(
+        "_word_chars", _left_after(F.col("_text"), SPACES + "+")))
     df = df.withColumn("_common", F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" ")))
     n_words = F.size("_words").cast("long")
     classes = [_left_after(F.col("_text"), p).cast("double") for p in CHARACTER_CLASSES.values()]
     length = F.length("_text").cast("double")
+    classes.append(length - F.col("_word_chars"))
     counts = [((F.length("_common") - F.length(F.replace("_common", F.lit(f" {w} "), F.lit(""))))
                / (len(w) + 2)).cast("double") for w in WORDS]
     df = df.select(
         *rows.drop("_text").columns,
         n_words.alias("n_words"),
-        _left_after(F.col("_text"), SPACES + "+").cast("long").alias("word_chars"),
+        F.col("_word_chars").cast("long").alias("word_chars"),
         _left_after(F.col("_text"), r"[^#*$%&|<>]+").cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
@@ -158,7 +162,7 @@ def judge_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text",
     for _ in range(1 + REFITS):
         references = (counted.where(~F.col("base_failed") & F.col("_lang").isin(*COMMON_WORDS)
                                     & (characters <= MAX_REFERENCE_DISTANCE))
-                      .groupBy("_lang").agg(summed("characters", len(CHARACTER_CLASSES) + 1),
+                      .groupBy("_lang").agg(summed("characters", len(CHARACTER_CLASSES) + 2),
                                             summed("words", len(WORDS) + 1)).collect())
         characters, words = (_nearest(shares, [r[counts] for r in references]) for shares, counts in
                              (("character_shares", "characters"), ("word_shares", "words")))
