@@ -23,8 +23,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from chirpflow.llm.hashing import mix, word_hashes
 from chirpflow.llm.tables import map_batches, materialize, read_table
 from chirpflow.session import ship_package
 
@@ -127,9 +127,8 @@ def read_blocks(page: str | None) -> tuple[list[str], list[tuple[str, str, bool,
 
 
 def _hash(texts: list[str]) -> np.ndarray:
-    """One signed 64-bit hash per text, white space aside."""
-    return np.array([np.bitwise_xor.reduce(mix(h + np.arange(len(h), dtype=np.uint64))) for h in
-                     (word_hashes(t.encode("utf-8", "replace")) for t in texts)], np.uint64).view(np.int64)
+    """One signed 64-bit hash per text."""
+    return np.array([xxh3_64_intdigest(t.encode("utf-8", "replace")) for t in texts], np.uint64).view(np.int64)
 
 
 def _text_token(place: str, text: str) -> str:
