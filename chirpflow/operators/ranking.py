@@ -126,11 +126,11 @@ def range_ranked(df: DataFrame, order_cols: Sequence[str], name: str,
                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order_cols`` order (unique).
 
-    Rows are range-partitioned into ordered buckets of about ``rows_per_bucket`` rows
-    (their number grows with the data), the bucketed table is checkpointed so buckets stay
+    Rows are range-partitioned into ordered buckets of at most about ``rows_per_bucket`` rows
+    (one per core at least, more as the data grows), the bucketed table is checkpointed so buckets stay
     fixed, and ``global_rank`` numbers them."""
     n_rows = df.count()
-    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
+    n_buckets = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_bucket))
     bucketed = checkpointed(df.repartitionByRange(n_buckets, *order_cols)
                             .withColumn("_range_bucket", F.spark_partition_id().cast("long")))
     ranked, _ = global_rank(bucketed, list(order_cols), F.col("_range_bucket"), name)

@@ -23,7 +23,7 @@ _POS_BITS = 24
 
 # Vocabularies up to this many rows are broadcast to the encoding join; larger ones use a
 # shuffle join, where adaptive execution splits the partitions of frequent tokens.
-BROADCAST_VOCAB_ROWS = 5_000_000
+BROADCAST_VOCAB_ROWS = 1_000_000
 
 VOCAB_SCHEMA = T.StructType([T.StructField("token", T.StringType(), False),
                              T.StructField("token_id", T.LongType(), False)])

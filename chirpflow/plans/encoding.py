@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions import label_id
 from chirpflow.operators.batches import ordered_batches, pad_batches as pad_rows
-from chirpflow.operators.vocab import UNK_ID, encode_tokens as encode, maybe_broadcast, n_unknown
+from chirpflow.operators.vocab import (BROADCAST_VOCAB_ROWS, UNK_ID, encode_tokens as encode, maybe_broadcast,
+                                       n_unknown)
 from chirpflow.plans.cleaning import LABEL_ID_SQL_EXPR, MESSAGES_SQL, TOKENS_SQL_EXPR
 from chirpflow.plans.common import tokenized_messages
 from chirpflow.sources.tables import read_table
 from chirpflow.session import checkpointed
 
-# Embedding tables up to this many rows are broadcast to the lookup join.
-BROADCAST_EMBEDDING_ROWS = 2_000_000
+# Embedding tables up to this many rows are broadcast to the lookup join (80 MB at 100 values).
+BROADCAST_EMBEDDING_ROWS = 200_000
 
 
 def encoded_messages(spark: SparkSession, folder: str, keep=()) -> DataFrame:
@@ -50,11 +51,14 @@ ENCODE_TOKENS_SQL = (f"SELECT tweet_id, ids, CAST(len(list_filter(ids, lambda x:
 
 def embed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per message and token position with that id's stored embedding vector."""
-    ids = encoded_messages(spark, folder)
+    vocab = read_table(spark, folder, "model_vocab").select("token", "token_id")
     emb = read_table(spark, folder, "model_embeddings").select("token_id", "vector")
     emb = maybe_broadcast(emb, emb.count(), BROADCAST_EMBEDDING_ROWS)
-    occ = ids.select("tweet_id", F.posexplode("ids").alias("pos", "token_id"))
-    return occ.join(emb, "token_id").select("tweet_id", F.col("pos").cast("int").alias("pos"),
+    occ = tokenized_messages(spark, folder, (), keep=("tokens",)).select(
+        "tweet_id", F.posexplode("tokens").alias("pos", "token"))
+    ids = (occ.join(maybe_broadcast(vocab, vocab.count(), BROADCAST_VOCAB_ROWS), "token", "left")
+           .select("tweet_id", "pos", F.coalesce("token_id", F.lit(UNK_ID)).alias("token_id")))
+    return ids.join(emb, "token_id").select("tweet_id", F.col("pos").cast("int").alias("pos"),
                                             "token_id", "vector")
 
 

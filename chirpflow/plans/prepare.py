@@ -64,6 +64,11 @@ def prepare_messages(labeled: DataFrame, folder: str, id_col: str = "tweet_id",
     return Prepared(folder, rows, vocab)
 
 
+def load_prepared(spark: SparkSession, folder: str) -> Prepared:
+    """The outputs that ``prepare_messages`` wrote under ``folder``, also in a later session."""
+    return Prepared(folder, spark.read.parquet(f"{folder}/prepared"), spark.read.parquet(f"{folder}/vocab"))
+
+
 def prepare_table(spark: SparkSession, folder: str, messages_df: DataFrame | None = None,
                   test_size: float | int = 0.2, seed: int = 42, job: str = "prepare_tweets_table") -> Prepared:
     """Prepare the loaded messages (one per tweet_id) into a fresh work folder."""
