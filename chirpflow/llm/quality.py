@@ -30,10 +30,11 @@ COMMON_WORDS = {
 }
 WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
 
-# Character classes counted by deleting everything else. White space is counted along with the
-# words, and the rest of the text is the last class.
+# Character classes counted by deleting everything else; upper-case letters are taken off the
+# letters afterwards. White space is counted along with the words, and the rest of the text is
+# the last class.
 CHARACTER_CLASSES = {
-    "lower": r"[\P{L}\p{Lu}]+",
+    "letter": r"\P{L}+",
     "upper": r"\P{Lu}+",
     "digit": r"\P{Nd}+",
     "punctuation": r"""[^.,;:!?'"()-]+""",
@@ -105,6 +106,8 @@ def _features(rows: DataFrame) -> DataFrame:
         "n_repeat_words",
         F.array(*classes).alias("_classes"), length.alias("_length"),
         F.array(*counts).alias("_counts"))
+    other_letters = F.get("_classes", F.lit(0)) - F.get("_classes", F.lit(1))
+    df = df.withColumn("_classes", F.concat(F.array(other_letters), F.slice("_classes", 2, len(classes) - 1)))
     total = F.aggregate("_classes", F.lit(0.0), lambda a, x: a + x)
     found_words = F.aggregate("_counts", F.lit(0.0), lambda a, x: a + x)
     return df.select(
