@@ -3,7 +3,8 @@
 A document's histogram of character classes and its histogram of common words are compared,
 by Jensen-Shannon distance, with the same histograms summed over all acceptable documents of
 each reference language. A document far from every reference is rejected. Short texts give
-noisy histograms, so each comparison applies from a minimum length on.
+noisy histograms, so the limit for characters falls with a text's length, and words are
+compared from a minimum length on.
 
 Everything is built-in column expressions; the text is read once.
 """
@@ -41,10 +42,11 @@ CHARACTER_CLASSES = {
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Histograms are compared from this many characters and words on.
-MIN_CHARACTERS = 1_000
+# Chance puts a text of n characters at a squared distance of about 1 / n from its own language,
+# so the squared limit is that of a long text plus a multiple of 1 / n.
+MAX_CHARACTER_DISTANCE, CHARACTER_NOISE = 0.17, 5.0
+# Word histograms are compared from this many words on.
 MIN_COMPARED_WORDS = 100
-MAX_CHARACTER_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.45
 # References are summed again this often, without the rows far from the earlier ones.
 REFITS, MAX_REFERENCE_DISTANCE = 2, 0.15
@@ -136,6 +138,11 @@ def _nearest(shares: str, references: list[list[float]]) -> Column:
     return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
 
+def _far(distance: str, n: str, limit: float, noise: float) -> Column:
+    """Whether a histogram of ``n`` items is further from its reference than chance explains."""
+    return F.col(distance) * F.col(distance) > limit * limit + noise / F.greatest(F.col(n), F.lit(1))
+
+
 def judge_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
     """``(row, quality)`` for every row of ``docs``.
@@ -169,7 +176,7 @@ def judge_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text",
     judged = counted.withColumn("character_distance", characters).withColumn("word_distance", words)
     compared = F.col("_lang").isNull() | F.col("_lang").isin(*COMMON_WORDS)
     far = compared & (
-        ((F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE))
+        _far("character_distance", "word_chars", MAX_CHARACTER_DISTANCE, CHARACTER_NOISE)
         | ((F.col("n_words") >= MIN_COMPARED_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
     return judged.select("row", F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
