@@ -3,8 +3,7 @@
 A document's histogram of character classes and its histogram of common words are compared,
 by Jensen-Shannon distance, with the same histograms summed over all acceptable documents of
 each reference language. A document far from every reference is rejected. Short texts give
-noisy histograms, so the limit for characters falls with a text's length, and words are
-compared from a minimum length on.
+noisy histograms, so the limits fall with a text's length.
 
 Everything is built-in column expressions; the text is read once.
 """
@@ -45,9 +44,9 @@ MAX_REPEAT_PERCENT = 30
 # Chance puts a text of n characters at a squared distance of about 1 / n from its own language,
 # so the squared limit is that of a long text plus a multiple of 1 / n.
 MAX_CHARACTER_DISTANCE, CHARACTER_NOISE = 0.17, 5.0
-# Word histograms are compared from this many words on.
-MIN_COMPARED_WORDS = 100
-MAX_WORD_DISTANCE = 0.45
+# The same for words. Acceptable texts of 500 words and more stay below 0.16. A text without any
+# common word is at 0.36 where those are a quarter of all words, over the limit from 66 words on.
+MAX_WORD_DISTANCE, WORD_NOISE = 0.2, 6.0
 # References are summed again this often, without the rows far from the earlier ones.
 REFITS, MAX_REFERENCE_DISTANCE = 2, 0.15
 
@@ -175,9 +174,8 @@ def judge_quality(docs: DataFrame, keep: Sequence[str], text_col: str = "text",
                              (("character_shares", "characters"), ("word_shares", "words")))
     judged = counted.withColumn("character_distance", characters).withColumn("word_distance", words)
     compared = F.col("_lang").isNull() | F.col("_lang").isin(*COMMON_WORDS)
-    far = compared & (
-        _far("character_distance", "word_chars", MAX_CHARACTER_DISTANCE, CHARACTER_NOISE)
-        | ((F.col("n_words") >= MIN_COMPARED_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
+    far = compared & (_far("character_distance", "word_chars", MAX_CHARACTER_DISTANCE, CHARACTER_NOISE)
+                      | _far("word_distance", "n_words", MAX_WORD_DISTANCE, WORD_NOISE))
     return judged.select("row", F.struct(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "character_distance", "word_distance", (~F.col("base_failed") & ~far).alias("kept")).alias("quality"))
