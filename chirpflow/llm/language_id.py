@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ GRAM_SIZES = (1, 2, 3)
 # Documents learned from per language, about; chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 2_000
 SMOOTHING = 0.5
+# A text fits a language unless its mean log-probability per n-gram is below the language's by
+# more than this many standard deviations between texts, and this many of a mean of its n-grams.
+FIT_DEVIATIONS, GRAM_DEVIATIONS = 10.0, 6.0
 UNKNOWN = "und"
 
 
@@ -58,15 +62,33 @@ class LanguageModel:
 
     languages: list[str]
     log_probability: np.ndarray
+    # Per language: mean and standard deviation of its n-grams' log-probabilities, and standard
+    # deviation of its texts' means. None: every text fits.
+    fit: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+
+    def mean_log_probability(self, counts: np.ndarray, language: int) -> float:
+        seen = np.flatnonzero(counts)
+        return float(counts[seen] @ self.log_probability[seen, language] / counts.sum())
+
+    def fits(self, counts: np.ndarray, language: int) -> bool:
+        """Whether a text is about as likely in a language as the texts that it was learned from."""
+        if self.fit is None:
+            return True
+        mean, grams, texts = (x[language] for x in self.fit)
+        allowed = FIT_DEVIATIONS * texts + GRAM_DEVIATIONS * grams / np.sqrt(counts.sum())
+        return self.mean_log_probability(counts, language) >= mean - allowed
 
     def score(self, text: str | None) -> tuple[str, float]:
-        """Likeliest language and its probability; ties go to the first in the alphabet."""
+        """Likeliest language and its probability; ties go to the first in the alphabet. A text that
+        does not fit even that language has none."""
         counts = gram_counts(text)
         if counts is None or not self.languages:
             return UNKNOWN, 0.0
         seen = np.flatnonzero(counts)
         total = counts[seen] @ self.log_probability[seen]
         best = int(total.argmax())
+        if not self.fits(counts, best):
+            return UNKNOWN, 0.0
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
@@ -83,11 +105,26 @@ def _sum_counts():
     return work
 
 
+def _sum_means(model: Broadcast, means: dict[str, float]):
+    """Number of texts per language, and sum of squares of their distance from its mean."""
+    def work(batch: pa.RecordBatch):
+        rows = []
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            counts = gram_counts(text.as_py())
+            if counts is not None:
+                mean = model.value.mean_log_probability(counts, model.value.languages.index(lang))
+                rows.append({"lang": lang, "n": 1.0, "squares": (mean - means[lang]) ** 2})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(
+            [("lang", pa.string()), ("n", pa.float64()), ("squares", pa.float64())]))
+    return lambda: work
+
+
 def train_language_model(labeled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         lang_col: str = "lang") -> LanguageModel:
+                         lang_col: str = "lang", judge_fit: bool = False) -> LanguageModel:
     """Learn from whole texts of about ``SAMPLE_PER_LANGUAGE`` rows of each language, picked
     by a hash of their ids (all rows of a language with fewer). Rows without a language, id
-    or letter teach nothing. Language priors are equal."""
+    or letter teach nothing. Language priors are equal. With ``judge_fit`` the model also learns
+    how well texts fit their language, and gives none to texts that fit far worse."""
     rows = labeled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                           F.col(text_col).alias("text")).where("id is not null and lang is not null")
     sizes = rows.groupBy("lang").count()
@@ -102,8 +139,20 @@ def train_language_model(labeled: DataFrame, id_col: str = "doc_id", text_col: s
     languages = sorted(sums)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
-    counts = np.stack([sums[lang] for lang in languages], axis=1) + SMOOTHING
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)))
+    seen = np.stack([sums[lang] for lang in languages], axis=1)
+    counts = seen + SMOOTHING
+    model = LanguageModel(languages, np.log(counts / counts.sum(axis=0)))
+    if not judge_fit:
+        return model
+    share = seen / seen.sum(axis=0)
+    means = (share * model.log_probability).sum(axis=0)
+    grams = np.sqrt((share * (model.log_probability - means) ** 2).sum(axis=0))
+    shared = labeled.sparkSession.sparkContext.broadcast(model)
+    rows = map_batches(picked.repartition(8), ["lang", "text"], "lang string, n double, squares double",
+                       _sum_means(shared, dict(zip(languages, means.tolist()))))
+    texts = {r.lang: np.sqrt(r.squares / r.n) for r in
+             rows.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("squares").alias("squares")).collect()}
+    return replace(model, fit=(means, grams, np.array([texts[lang] for lang in languages])))
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
@@ -120,9 +169,11 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     return predict(text)
 
 
-def identify_languages(docs: DataFrame, held_out: Column, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``language``; learns from rows where ``held_out`` is false."""
-    model = train_language_model(docs.where(~held_out), text_col=text_col)
+def identify_languages(docs: DataFrame, held_out: Column, text_col: str = "text",
+                       judge_fit: bool = False) -> DataFrame:
+    """``docs`` with a struct column ``language``; learns from rows where ``held_out`` is false.
+    With ``judge_fit``, texts unlike all learned languages are ``und``."""
+    model = train_language_model(docs.where(~held_out), text_col=text_col, judge_fit=judge_fit)
     return docs.withColumn("language", predict_language(docs.sparkSession, model, F.col(text_col)))
 
 

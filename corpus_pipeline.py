@@ -28,8 +28,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognizable language; learns from the documents' own labels."""
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang"), F.lit(False))
+    """Drop documents without a recognizable language, those unlike all labeled languages included;
+    learns from the documents' own labels."""
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang"), F.lit(False),
+                                judge_fit=True)
     known = (F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") >= MIN_LANGUAGE_SCORE)
     return judged.where(known).select("row.*")
 
