@@ -5,7 +5,9 @@ have power-of-two lengths, so they overlap fully. A window and a template that s
 of MinHash values make the template a candidate there. A window that covers the matching
 part of a template has a Jaccard similarity of at least ``MIN_CONTAINED / (2 + 1 -
 MIN_CONTAINED)`` = 0.36 with it, so 24 bands of one value each miss it with a probability
-below 0.00003. Candidates count only if enough of the template's shingles are really there.
+below 0.00003. Candidates count only if enough of the template's shingles are really there, and
+so are the words that tell the license from its relatives. Of different licenses that match the
+same words, the one that matches most of them stands.
 
 A window can share a template's minimum only if it holds the very shingle that has it, so
 windows are formed only around those shingles.
@@ -29,6 +31,13 @@ SHINGLE = 5
 BANDS = 24
 MIN_CONTAINED = 0.8
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met")
+_BSD_CLAUSES = (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+
 # Notices that license texts ask authors to use, and common short forms, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
@@ -47,28 +56,73 @@ TEMPLATES = {
         "licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-2.0": [
+        "licensed under the GNU General Public License, version 2",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    # The first sentence alone does not tell which of the BSD licenses it is.
+    "BSD": [_BSD],
+    "BSD-2-Clause": [_BSD + _BSD_CLAUSES],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"],
+        _BSD + _BSD_CLAUSES + " 3. Neither the name of the copyright holder nor the names of its contributors may be "
+        "used to endorse or promote products derived from this software without specific prior written permission."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0",
         "licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 
+# Words that tell a license from its relatives. A notice needs those that its template has.
+MARKS = {
+    "Apache-2.0": ["apache license version 2 0"],
+    "GPL-3.0": ["gnu general public license", "version 3"],
+    "GPL-2.0": ["gnu general public license", "version 2"],
+    "AGPL-3.0": ["affero general public license", "version 3"],
+    "LGPL-3.0": ["lesser general public license", "version 3"],
+    "LGPL-2.1": ["lesser general public license", "version 2 1"],
+    "BSD-3-Clause": ["neither the name"],
+    "CC-BY-NC-4.0": ["cc by nc 4 0", "attribution noncommercial 4 0"],
+    "CC-BY-4.0": ["cc by 4 0", "attribution 4 0"],
+    "CC-BY-SA-4.0": ["cc by sa 4 0", "attribution sharealike 4 0"],
+}
+
 # Lower-cases ASCII letters and turns ASCII punctuation into spaces, so that neither matters.
 _PLAIN = bytes(ord(" ") if i < 128 and not chr(i).isalnum() else ord(chr(i).lower()) if i < 128 else i
                for i in range(256))
 
 
-def _shingles(text: str) -> tuple[np.ndarray, int]:
-    """Shingle hashes in order, and the number of words."""
+def _shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes and word hashes in order."""
     words = word_hashes(text.encode("utf-8", "replace").translate(_PLAIN))
-    return shingle_hashes(words, SHINGLE), len(words)
+    return shingle_hashes(words, SHINGLE), words
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of ``phrase`` follow each other somewhere in ``words``."""
+    n = len(words) - len(phrase) + 1
+    return n > 0 and bool(np.logical_and.reduce([words[i:i + n] == w for i, w in enumerate(phrase)]).any())
 
 
 @dataclass(frozen=True)
@@ -77,16 +131,22 @@ class Templates:
 
     names: list[str]
     shingles: list[np.ndarray]
+    places: list[np.ndarray]  # where in the template each shingle is first and last
+    marks: list[list[np.ndarray]]
     minima: dict[int, list[tuple[int, np.ndarray]]]  # window length -> (template, value per band)
     anchors: np.ndarray  # shingles that have a template's minimum in some band
     anchored: np.ndarray  # whether an anchor has these lowest 16 bits
 
     @classmethod
     def build(cls, texts: dict[str, list[str]]) -> Templates:
-        names, sets, minima, anchors = [], [], {}, []
+        names, sets, places, marks, minima, anchors = [], [], [], [], {}, []
         for name, variants in texts.items():
             for text in variants:
-                hashes = np.unique(_shingles(text)[0])
+                hashes, words = _shingles(text)
+                last = len(hashes) - 1 - np.unique(hashes[::-1], return_index=True)[1]
+                hashes, first = np.unique(hashes, return_index=True)
+                places.append(np.stack([first, last]))
+                marks.append([m for m in (_shingles(mark)[1] for mark in MARKS.get(name, ())) if _holds(words, m)])
                 length = 1 << (len(hashes) - 1).bit_length()
                 ordered = np.stack([_band(hashes, b) for b in range(BANDS)])
                 minima.setdefault(length, []).append((len(names), ordered.min(axis=1)))
@@ -96,7 +156,7 @@ class Templates:
         anchors = np.unique(np.concatenate(anchors))
         anchored = np.zeros(1 << 16, bool)
         anchored[anchors & np.uint64(0xFFFF)] = True
-        return cls(names, sets, minima, anchors, anchored)
+        return cls(names, sets, places, marks, minima, anchors, anchored)
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """Templates that share a band with some window of the shingles."""
@@ -131,17 +191,28 @@ class Templates:
         runs of letters and digits; overlapping notices of one license count as one."""
         if not text:
             return []
-        hashes, n_words = _shingles(text)
+        hashes, words = _shingles(text)
         if not len(hashes):
             return []
-        spans = []
+        found = []
         for template in self.candidates(hashes):
             wanted = self.shingles[template]
             places = np.flatnonzero(np.isin(hashes, wanted))
-            # Matches further apart than the template is long belong to different notices.
-            for run in np.split(places, np.flatnonzero(np.diff(places) > len(wanted)) + 1):
-                if len(np.unique(hashes[run])) >= MIN_CONTAINED * len(wanted):
-                    spans.append((self.names[template], int(run[0]), int(min(run[-1] + SHINGLE, n_words))))
+            first, last = self.places[template][:, np.searchsorted(wanted, hashes[places])]
+            # Matches further apart than the template is long belong to different notices, and so do
+            # those where the template goes back by more than a sixth.
+            apart = (np.diff(places) > len(wanted)) | (6 * (first[:-1] - last[1:]) > len(wanted))
+            for run in np.split(places, np.flatnonzero(apart) + 1):
+                matched, start, end = len(np.unique(hashes[run])), int(run[0]), int(min(run[-1] + SHINGLE, len(words)))
+                if matched >= MIN_CONTAINED * len(wanted) and all(
+                        _holds(words[start:end], mark) for mark in self.marks[template]):
+                    found.append((-matched, start, end, self.names[template]))
+        spans, taken = [], np.full(len(words), -1)
+        for _, start, end, name in sorted(found):
+            owners = set(taken[start:end].tolist()) - {-1}
+            if all(spans[i][0] == name for i in owners):
+                taken[start:end] = len(spans)
+                spans.append((name, start, end))
         merged: list[tuple[str, int, int]] = []
         for name, start, end in sorted(spans):
             if merged and merged[-1][0] == name and start <= merged[-1][2]:
