@@ -31,6 +31,8 @@ from chirpflow.session import ship_package
 # A class is valid with this many tokens, on this share of a host's distinct pages, and hosts
 # with fewer pages than this are too small to tell template from content.
 MIN_CLASS, MIN_SHARE, MIN_PAGES = 3, 0.8, 5
+# Blocks of this many characters tell articles apart; shorter ones may be dates or captions.
+LONG_BLOCK = 80
 
 # Elements whose content is never text of the page, is set apart as a block, or closes itself.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "textarea",
@@ -135,14 +137,33 @@ def _text_token(place: str, text: str) -> str:
     return f"{place} = {text}"
 
 
+def _text_blocks(blocks: list[tuple[str, str, bool, bool]]) -> list[tuple[str, str, bool, bool]]:
+    """Blocks outside everything set apart; those in articles, if there are any."""
+    kept = [b for b in blocks if not b[2]]
+    return [b for b in kept if b[3]] or kept
+
+
+def _article(blocks: list[tuple[str, str, bool, bool]]) -> int | None:
+    """Hash of a page's long text blocks, or of all if the long ones are less than half of the
+    text; None without text. Copies of an article share it, whatever surrounds them."""
+    texts = [text for _, text, *_ in _text_blocks(blocks)]
+    long = [t for t in texts if len(t) >= LONG_BLOCK]
+    if 2 * sum(map(len, long)) >= sum(map(len, texts)):
+        texts = long
+    return int(_hash(["\n".join(texts)])[0]) if texts else None
+
+
 def _page_tokens():
-    """How often each template token candidate occurs on each page."""
+    """How often each template token candidate occurs on each page. Pages with the same article
+    get the same number."""
     def work(batch: pa.RecordBatch):
         for host, page_hash, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
             elements, blocks = read_blocks(page)
             counts = Counter(elements)
             counts.update(_text_token(place, text) for place, text, *_ in blocks)
             if counts:
+                article = _article(blocks)
+                page_hash = page_hash if article is None else article
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([host] * len(counts), pa.string()), pa.array([page_hash] * len(counts), pa.int64()),
                      pa.array(_hash(list(counts))), pa.array(list(counts.values()), pa.int64())],
@@ -157,7 +178,8 @@ def _page_tokens():
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``(host, template)``: hashes of the tokens in each host's template. ``pages`` has the
-    columns ``host`` and ``html``; pages with equal html count once."""
+    columns ``host`` and ``html``; pages with the same article count once, as copies of an
+    article would otherwise make it look like a part of the template."""
     tokens = map_batches(pages.withColumn("page", F.xxhash64("html")), ["host", "page", "html"],
                          "host string, page long, token long, n long", _page_tokens)
     once = tokens.groupBy("host", "page", "token").agg(F.max("n").alias("n"))
@@ -179,8 +201,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def main_text(page: str | None, template: set[int]) -> str:
     """Text of the page's slots outside everything set apart; of its articles, if it has any."""
     _, blocks = read_blocks(page)
-    kept = [b for b in blocks if not b[2]]
-    kept = [b for b in kept if b[3]] or kept
+    kept = _text_blocks(blocks)
     if template and kept:
         tokens = _hash([_text_token(place, text) for place, text, *_ in kept])
         kept = [b for b, token in zip(kept, tokens.tolist()) if token not in template]
