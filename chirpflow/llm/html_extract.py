@@ -3,8 +3,9 @@
 The pages of one host are filled from a template. Its tokens (elements with their place in
 the page, and texts at such a place) occur equally often on every page, so tokens are grouped
 into equivalence classes by their occurrence vector: how often each occurs on each page.
-Classes that cover nearly all pages of the host and have several members are valid; nested
-in the page's root class they form the template. What remains of a page are the template's
+Classes that cover nearly all pages of the host and have several members are valid. A class of
+elements on only a part of the pages is a layout: within its pages, further classes are valid
+that cover nearly all of those. Nested like this they form the template. What remains of a page are the template's
 slots. Slots in navigation, adverts, forms and the like are dropped, the others are the text.
 
 An occurrence vector is kept as a sum of hashes over pages, so classes are found by grouped
@@ -17,6 +18,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,9 @@ from chirpflow.session import ship_package
 # A class is valid with this many tokens, on this share of a host's distinct pages, and hosts
 # with fewer pages than this are too small to tell template from content.
 MIN_CLASS, MIN_SHARE, MIN_PAGES = 3, 0.8, 5
+# A layout covers at least this share of the pages around it. Layouts are nested this deep, the
+# host itself included.
+MIN_LAYOUT, LEVELS = 0.1, 3
 # Blocks of this many characters tell articles apart; shorter ones may be dates or captions.
 LONG_BLOCK = 80
 
@@ -160,14 +165,16 @@ def _page_tokens():
         for host, page_hash, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
             elements, blocks = read_blocks(page)
             counts = Counter(elements)
+            n_elements = len(counts)
             counts.update(_text_token(place, text) for place, text, *_ in blocks)
             if counts:
                 article = _article(blocks)
                 page_hash = page_hash if article is None else article
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([host] * len(counts), pa.string()), pa.array([page_hash] * len(counts), pa.int64()),
-                     pa.array(_hash(list(counts))), pa.array(list(counts.values()), pa.int64())],
-                    ["host", "page", "token", "n"])
+                     pa.array(_hash(list(counts))), pa.array(list(counts.values()), pa.int64()),
+                     pa.array(np.arange(len(counts)) < n_elements)],
+                    ["host", "page", "token", "n", "element"])
 
     def batched(batch: pa.RecordBatch):
         rows = list(work(batch))
@@ -181,21 +188,44 @@ def host_templates(pages: DataFrame) -> DataFrame:
     columns ``host`` and ``html``; pages with the same article count once, as copies of an
     article would otherwise make it look like a part of the template."""
     tokens = map_batches(pages.withColumn("page", F.xxhash64("html")), ["host", "page", "html"],
-                         "host string, page long, token long, n long", _page_tokens)
-    once = tokens.groupBy("host", "page", "token").agg(F.max("n").alias("n"))
+                         "host string, page long, token long, n long, element boolean", _page_tokens)
+    once = materialize(tokens.groupBy("host", "page", "token").agg(
+        F.max("n").alias("n"), F.max("element").alias("element")), "page_tokens")
+    inside, valid = once.withColumn("layout", F.lit(0).cast("long")), []
+    for level in range(LEVELS):
+        classes = _classes(inside)
+        valid.append(classes.where(F.col("pages") >= MIN_SHARE * F.col("all_pages")).select("host", "token"))
+        if level + 1 < LEVELS:
+            layouts = classes.where((F.col("elements") >= MIN_CLASS) & (F.col("pages") >= MIN_PAGES)
+                                    & (F.col("pages") >= MIN_LAYOUT * F.col("all_pages"))
+                                    & (F.col("pages") < MIN_SHARE * F.col("all_pages")))
+            # A page has the layout with the most elements.
+            chosen = materialize(
+                inside.where("element").join(layouts.select("host", "layout", "token", "elements", "v1"),
+                                             ["host", "layout", "token"])
+                .groupBy("host", "page").agg(F.max(F.struct("elements", "v1")).alias("l"))
+                .select("host", "page", F.col("l.v1").alias("layout")), "page_layouts")
+            inside = once.join(chosen, ["host", "page"])
+    return reduce(DataFrame.unionByName, valid).groupBy("host").agg(F.collect_set("token").alias("template"))
+
+
+def _classes(tokens: DataFrame) -> DataFrame:
+    """Tokens of the equivalence classes with several members, per host and layout, with the
+    number of pages and elements of the class and of all pages there."""
     vectors = materialize(
-        once.groupBy("host", "token").agg(
-            F.count("*").alias("pages"),
+        tokens.groupBy("host", "layout", "token").agg(
+            F.count("*").alias("pages"), F.max("element").alias("element"),
             # Kept below 2**31 per page, so that the sums cannot overflow.
             F.sum(F.xxhash64("page", "n") % (1 << 31)).alias("v1"),
-            F.sum(F.xxhash64("n", "page") % (1 << 31)).alias("v2")).where("pages > 1"), "page_tokens")
+            F.sum(F.xxhash64("n", "page") % (1 << 31)).alias("v2")).where("pages > 1"), "token_vectors")
     # The root class holds the tokens found on the most pages; every page has those.
-    sizes = vectors.groupBy("host").agg(F.max("pages").alias("all_pages")).where(F.col("all_pages") >= MIN_PAGES)
-    classes = (vectors.groupBy("host", "v1", "v2", "pages").agg(F.count("*").alias("members"))
-               .join(sizes, "host").where((F.col("members") >= MIN_CLASS)
-                                          & (F.col("pages") >= MIN_SHARE * F.col("all_pages"))))
-    return (vectors.join(classes, ["host", "v1", "v2", "pages"])
-            .groupBy("host").agg(F.collect_set("token").alias("template")))
+    sizes = (vectors.groupBy("host", "layout").agg(F.max("pages").alias("all_pages"))
+             .where(F.col("all_pages") >= MIN_PAGES))
+    classes = (vectors.groupBy("host", "layout", "v1", "v2", "pages")
+               .agg(F.count("*").alias("members"), F.count_if("element").alias("elements"))
+               .where(F.col("members") >= MIN_CLASS).join(sizes, ["host", "layout"])
+               .where(F.col("pages") >= MIN_LAYOUT * F.col("all_pages")))
+    return vectors.join(classes, ["host", "layout", "v1", "v2", "pages"])
 
 
 def main_text(page: str | None, template: set[int]) -> str:
