@@ -6,6 +6,7 @@ columns of ``docs``; its result is written as Parquet and read back as the next
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,24 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return judged.where(known).select("row.*")
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that differs for every row and stays the same when read
+    again: the row's place in its Parquet file. Rows from elsewhere are written out first."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        return materialize(docs, "rows").select("*", place)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (five-word shingles,
-    similarity 0.8 or more). Documents without an id stay."""
-    groups = jaccard_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")))
+    """Keep one document, that with the smallest id, of each group of near copies (five-word
+    shingles, similarity 0.8 or more). Different texts stay even if they share an id or have none."""
+    rows = _with_row_key(docs)
+    groups = jaccard_groups(rows, id_col="_row").select("_row", "component_id")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,13 @@ def test_language_stage_drops_unlearned_languages_and_gibberish(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(61))
+
+
+def test_near_copy_stage_keeps_one_row_per_text(spark, scratch):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(1, a), (1, b), (2, a + " more"), (None, c), (None, c), (None, b), (3, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/near_copy_rows")
+    for source in (docs, spark.read.parquet(f"{scratch}/near_copy_rows")):
+        kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, source, "").collect()]
+        assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (3, ""), (4, None)], key=str)
