@@ -126,24 +126,25 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def _fillings(free: list[int], lengths: list[int], room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with up to three of the ``free`` items (largest
-    first), fullest first. A filling that another of no less length could replace item by
-    item is dominated: for each choice of the first items, only the largest last item that
-    still fits is kept."""
+    """Ways to fill ``room`` with any number of the ``free`` items (largest first), fullest first.
+    Up to two items are chosen freely; after them the largest no longer item that still fits is
+    added as long as there is one, since a smaller one would only leave more room."""
     fitting = [i for i in free if lengths[i] <= room]
     keys = [-lengths[i] for i in fitting]
+    # Two items of each length are enough to choose from.
+    choices = [p for p in range(len(keys)) if p < 2 or keys[p] != keys[p - 2]][:CHOICES]
     found = {}
     for size in (0, 1, 2):
-        for first in combinations(fitting[:CHOICES], size):
-            left = room - sum(lengths[i] for i in first)
+        for first in combinations(choices, size):
+            left = room + sum(keys[p] for p in first)
             if left < 0:
                 continue
-            at = bisect_left(keys, -left)
-            while at < len(fitting) and fitting[at] in first:
+            places, at = list(first), first[-1] + 1 if first else 0
+            while (at := max(at, bisect_left(keys, -left))) < len(keys):
+                places.append(at)
+                left += keys[at]
                 at += 1
-            chosen = (*first, fitting[at]) if at < len(fitting) else first
-            total = sum(lengths[i] for i in chosen)
-            found.setdefault(tuple(sorted(lengths[i] for i in chosen)), (total, chosen))
+            found.setdefault(tuple(keys[p] for p in places), (room - left, tuple(fitting[p] for p in places)))
     ranked = sorted(found.values(), key=lambda f: (-f[0], len(f[1])))
     return [chosen for _, chosen in ranked[:MAX_FILLINGS]]
 
