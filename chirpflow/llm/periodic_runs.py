@@ -18,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpflow.llm.tables import map_batches
+from chirpflow.llm.hashing import mix, word_hashes
+from chirpflow.llm.tables import map_batches, text_slices
 
 # A run has at least this many words and periods.
 MIN_LENGTH, MIN_REPEATS = 6, 4
-# How often rare words are looked for again between the ones found before. More passes only
-# save time; the runs stay the same.
-RARE_WORD_PASSES = 6
+# How often rare pairs of words are looked for again between the ones found before. More passes
+# only save time; the runs stay the same.
+RARE_PAIR_PASSES = 6
 
-RUNS_SCHEMA = "doc_id {id}, n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string"
+_SPREAD = 0x9E3779B97F4A7C15
+
+RUNS_SCHEMA = "doc_id {id}, runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
 
 def suffix_tree(letters: list[int], n_letters: int) -> tuple[list[int], list[int], dict[int, int]]:
@@ -169,79 +172,100 @@ def _all_runs(letters: np.ndarray, n_letters: int, min_length: int, min_repeats:
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _candidates(codes: np.ndarray, min_length: int, min_repeats: int) -> np.ndarray:
-    """Which places can lie in a run. Every word of a run occurs in it ``min_repeats`` times,
-    so a word that is rarer between two ruled-out places is ruled out too."""
-    open_ = np.bincount(codes)[codes] >= min_repeats
-    for _ in range(RARE_WORD_PASSES):
+def _busy_stretches(marks: np.ndarray, text: np.ndarray, min_length: int,
+                    min_repeats: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of stretches outside which no run can lie, from hashes of the words and
+    the number of each word's text.
+
+    A run holds each pair of neighbours that occurs in it at least ``min_repeats - 1`` times,
+    so a pair that is rarer between two ruled-out places is ruled out too. Words of equal hash
+    count as one, which only leaves more to look at."""
+    bits = (4 * len(marks)).bit_length()
+    pairs = marks[:-1] * np.uint64(3) + marks[1:] + text[1:].astype(np.uint64) * np.uint64(_SPREAD)
+    slots = (mix(pairs) >> np.uint64(64 - bits)).astype(np.int64)
+    open_ = (np.bincount(slots, minlength=1)[slots] >= min_repeats - 1) & (text[:-1] == text[1:])
+    for _ in range(RARE_PAIR_PASSES):
         at = np.flatnonzero(open_)
-        if len(at) < min_length:
-            return np.zeros(len(codes), bool)
+        if not len(at):
+            break
         piece = np.cumsum(np.diff(at, prepend=at[0]) > 1)
-        _, inverse, counts = np.unique(piece * len(codes) + codes[at], return_inverse=True, return_counts=True)
-        keep = (counts[inverse] >= min_repeats) & (np.bincount(piece)[piece] >= min_length)
+        keep = np.bincount(piece)[piece] >= min_length - 1
+        _, inverse, counts = np.unique((piece << bits) + slots[at], return_inverse=True, return_counts=True)
+        keep &= counts[inverse] >= min_repeats - 1
         if keep.all():
             break
         open_[at[~keep]] = False
-    return open_
+    edges = np.flatnonzero(np.diff(open_, prepend=False, append=False))
+    return edges[::2], edges[1::2] + 1
+
+
+def _runs_within(words: list[bytes], begins: np.ndarray, ends: np.ndarray, min_length: int,
+                 min_repeats: int) -> np.ndarray:
+    """Runs of ``words`` that lie in the given stretches."""
+    known: dict[bytes, int] = {}
+    letters, origin = [-1], [-1]  # words as numbers; one of its own before and after each stretch
+    for n, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
+        letters += [known.setdefault(w, len(known)) for w in words[begin:end]]
+        letters.append(-2 - n)
+        origin += range(begin, end)
+        origin.append(-1)
+    numbers = np.array(letters)
+    numbers[numbers < 0] = len(known) - 1 - numbers[numbers < 0]
+    runs = _all_runs(numbers, len(known) + len(begins) + 1, min_length, min_repeats)
+    runs[:, 0] = np.array(origin)[runs[:, 0]]
+    return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def find_runs(words: list, min_length: int = MIN_LENGTH, min_repeats: int = MIN_REPEATS) -> np.ndarray:
-    """Rows ``(start, length, period)`` of all runs of ``words``, by start, then period.
+def find_runs(texts: list[list[bytes]], min_length: int = MIN_LENGTH,
+              min_repeats: int = MIN_REPEATS) -> list[np.ndarray]:
+    """For each text, given as its words, the rows ``(start, length, period)`` of all its runs,
+    by start, then period.
 
     ``period`` is a run's smallest period. A run has at least ``min_length`` words and
-    ``min_repeats`` (2 or more) periods. Runs may overlap."""
-    none = np.empty((0, 3), np.int64)
-    if len(words) < min_length:
-        return none
-    places = dict(zip(words, range(len(words))))
-    codes = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-    at = np.flatnonzero(_candidates(codes, min_length, min_repeats))
-    if not len(at):
-        return none
-    # The places left, with a letter of its own before, between and after the stretches.
-    gaps = np.flatnonzero(np.diff(at) > 1) + 1
-    cuts = np.concatenate([[0], gaps, [len(at)]])
-    known, letters = np.unique(codes[at], return_inverse=True)
-    letters = np.insert(letters, cuts, len(known) + np.arange(len(cuts)))
-    origin = np.insert(at, cuts, -1)
-    runs = _all_runs(letters, len(known) + len(cuts), min_length, min_repeats)
-    runs[:, 0] = origin[runs[:, 0]]
-    return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
-
-
-def collapse(words: list, runs: np.ndarray) -> list:
-    """``words`` without those that repeat an earlier period of a run."""
-    if not len(runs):
-        return words
-    steps = np.zeros(len(words) + 1, np.int64)
-    np.add.at(steps, runs[:, 0] + runs[:, 2], 1)
-    np.add.at(steps, runs[:, 0] + runs[:, 1], -1)
-    return [words[i] for i in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
+    ``min_repeats`` periods (both 2 or more). Runs may overlap."""
+    found = [np.empty((0, 3), np.int64)] * len(texts)
+    sizes = np.array([len(words) for words in texts], np.int64)
+    marks = word_hashes(b" ".join([b" ".join(words) for words in texts]))
+    text = np.repeat(np.arange(len(texts)), sizes)
+    begins, ends = _busy_stretches(marks, text, min_length, min_repeats)
+    first = np.cumsum(sizes) - sizes
+    owners, starts = np.unique(text[begins], return_index=True)
+    for k, lo, hi in zip(owners.tolist(), starts.tolist(), [*starts[1:].tolist(), len(begins)]):
+        found[k] = _runs_within(texts[k], begins[lo:hi] - first[k], ends[lo:hi] - first[k], min_length, min_repeats)
+    return found
+
+
+def collapse(words: list[bytes], runs: np.ndarray) -> bytes:
+    """``words``, joined by one space, without those that repeat an earlier period of a run."""
+    if len(runs):
+        steps = np.zeros(len(words) + 1, np.int64)
+        np.add.at(steps, runs[:, 0] + runs[:, 2], 1)
+        np.add.at(steps, runs[:, 0] + runs[:, 1], -1)
+        words = [words[i] for i in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
+    return b" ".join(words)
 
 
 def periodic_runs(docs: DataFrame, min_length: int = MIN_LENGTH, min_repeats: int = MIN_REPEATS) -> DataFrame:
-    """``(doc_id, n_words, runs, collapsed)`` for every row of ``docs`` (doc_id, text).
+    """``(doc_id, runs, collapsed)`` for every row of ``docs`` (doc_id, text).
 
     Words are what white space separates. ``collapsed`` is the text with one period left of
     each run, words joined by one space. Null and empty texts have no words, no runs and an
     empty ``collapsed``; repeated rows and rows without an id are kept; other columns are
-    ignored. Each text is worked on as a whole, one at a time."""
+    ignored. Each text is worked on as a whole."""
     def make():
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            counts, found, texts = [], [], []
-            for text in batch.column(1):
-                words = (text.as_py() or "").encode("utf-8", "replace").split()
-                runs = find_runs(words, min_length, min_repeats)
-                counts.append(len(words))
-                found.append(runs)
-                texts.append(b" ".join(collapse(words, runs)).decode("utf-8"))
-            ends = np.cumsum([0] + [len(r) for r in found]).astype(np.int32)
-            flat = np.concatenate(found) if found else np.empty((0, 3), np.int64)
-            parts = pa.StructArray.from_arrays([pa.array(flat[:, k]) for k in range(3)], ["start", "length", "period"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), parts),
-                 pa.array(texts, pa.string())], ["doc_id", "n_words", "runs", "collapsed"])
+            values = batch.column(1).cast(pa.binary())
+            for begin, end in text_slices(values):
+                texts = [(v or b"").split() for v in values[begin:end].to_pylist()]
+                found = find_runs(texts, min_length, min_repeats)
+                ends = np.cumsum([0] + [len(r) for r in found]).astype(np.int32)
+                flat = np.concatenate(found)
+                runs = pa.StructArray.from_arrays([pa.array(flat[:, k]) for k in range(3)],
+                                                  ["start", "length", "period"])
+                collapsed = pa.array([collapse(words, r) for words, r in zip(texts, found)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[begin:end], pa.ListArray.from_arrays(pa.array(ends), runs),
+                     collapsed.cast(pa.string())], ["doc_id", "runs", "collapsed"])
         return work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
