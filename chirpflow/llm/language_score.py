@@ -16,6 +16,7 @@ take gradient steps on their rows, and the weights are averaged by how often eac
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from chirpflow.llm.hashing import mix
 from chirpflow.llm.language_id import id_fold
 from chirpflow.llm.tables import map_batches, materialize, read_table, text_slices
+from chirpflow.session import ship_package
 
 # Width of both softmaxes, and how many of the classes are of frequent words.
 WIDTH, FREQUENT_CLASSES = 64, 32
@@ -36,8 +38,10 @@ START = N_FREQUENT + WIDTH - FREQUENT_CLASSES  # stands before the first word
 TABLE_ROWS = 1 << 15
 # Training: rounds, words of a gradient step, and step size.
 ROUNDS, STEP_WORDS, RATE = 2, 8192, 0.15
-# Text of a block. One block's words and texts are held together by a task.
-BLOCK_BYTES = 8_000_000
+# Bytes of numbered texts (two a word) that are worked on together.
+PORTION_BYTES = 1_000_000
+# A block ends after the texts that bring its distinct words to this number.
+BLOCK_WORDS = 500_000
 # Added to every count, for the words never seen as for the others.
 EXTRA = 0.1
 _NEVER = -1e30
@@ -52,43 +56,47 @@ _ENDING_CLASS = f"CAST(crc32(substring(word, -3)) % {WIDTH - FREQUENT_CLASSES} A
 def _tokenized(docs: DataFrame) -> DataFrame:
     """Rows of two kinds: a document with its tokens as positions in its block's word list, and
     an entry of such a list with its count in the documents to learn from."""
-    def make():
-        blocks = 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        number: defaultdict[bytes, int] = defaultdict()
+        counts = np.zeros(0, np.int64)
 
-        def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            nonlocal blocks
+        def rows(size: int, **known: pa.Array) -> pa.RecordBatch:
+            known["block"] = pa.array(np.full(size, task))
+            return pa.RecordBatch.from_arrays([known.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+        def entries() -> pa.RecordBatch:
+            return rows(len(number), pos=pa.array(np.arange(len(number), dtype=np.int32)),
+                        word=pa.array(list(number), pa.binary()), n=pa.array(counts))
+
+        for batch in batches:
             schema = pa.schema([
                 ("block", pa.int64()), ("doc_id", batch.schema.types[0]), ("learn", pa.bool_()), ("codes", pa.binary()),
                 ("pos", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
             texts = batch.column(1).cast(pa.binary())
-            for begin, end in text_slices(texts, BLOCK_BYTES):
-                tokens, sizes = [], []
+            for begin, end in text_slices(texts):
+                number.default_factory = number.__len__  # a new word gets the next position
+                codes = []
                 for text in texts[begin:end].to_pylist():
                     words = (text or b"").lower().split()
-                    tokens += words
-                    tokens.append(_END)
-                    sizes.append(len(words) + 1)
-                number = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
-                codes = np.fromiter(map(number.__getitem__, tokens), "<u4", len(tokens))
+                    words.append(_END)
+                    codes.append(np.fromiter(map(number.__getitem__, words), "<u4", len(words)))
                 learn = batch.column(2)[begin:end]
-                used = np.repeat(learn.to_numpy(zero_copy_only=False), sizes)
-                counts = np.bincount(codes[used], minlength=len(number))
-                block = TaskContext.get().partitionId() << 32 | blocks
-                blocks += 1
-                ends = np.cumsum(sizes)
-                parts = [codes[e - n:e].tobytes() for e, n in zip(ends.tolist(), sizes)]
-                for rows, known in (
-                        (end - begin, {"doc_id": batch.column(0)[begin:end], "learn": learn,
-                                       "codes": pa.array(parts, pa.binary())}),
-                        (len(number), {"pos": pa.array(np.arange(len(number), dtype=np.int32)),
-                                       "word": pa.array(list(number), pa.binary()), "n": pa.array(counts)})):
-                    known["block"] = pa.array(np.full(rows, block))
-                    yield pa.RecordBatch.from_arrays(
-                        [known.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
-        return work
-
+                used = [c for c, wanted in zip(codes, learn.to_pylist()) if wanted]
+                counts = np.pad(counts, (0, len(number) - len(counts)))
+                if used:
+                    counts += np.bincount(np.concatenate(used), minlength=len(number))
+                yield rows(end - begin, doc_id=batch.column(0)[begin:end], learn=learn,
+                           codes=pa.array([c.tobytes() for c in codes], pa.binary()))
+                if len(number) >= BLOCK_WORDS:
+                    yield entries()
+                    task, number, counts = task + 1, defaultdict(), np.zeros(0, np.int64)
+        if number:
+            yield entries()
+
+    ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs, ["doc_id", "text", "learn"], _TOKENS.format(id=id_type), make)
+    return docs.select("doc_id", "text", "learn").mapInArrow(run, _TOKENS.format(id=id_type))
 
 
 def _numbered(tokens: DataFrame) -> tuple[DataFrame, int, np.ndarray, np.ndarray]:
@@ -127,14 +135,20 @@ def _numbered(tokens: DataFrame) -> tuple[DataFrame, int, np.ndarray, np.ndarray
         base = np.log10((c + EXTRA) / (n_tokens + EXTRA * (n_types + 1)))
         rare = np.where(symbols < N_FREQUENT, 0.0,
                         np.log10((c + EXTRA) / rare_mass[np.maximum(symbols.astype(int) - N_FREQUENT, 0)]))
-        parts = [np.frombuffer(b, "<u4") for b in docs["codes"].to_pylist()]
-        sizes = np.array([len(p) for p in parts])
-        codes, starts = np.concatenate(parts), np.cumsum(sizes) - sizes
-        return pa.table({
-            "doc_id": docs["doc_id"], "learn": docs["learn"], "n_tokens": sizes,
-            "n_known": np.add.reduceat((c > 0).astype(np.int64)[codes], starts),
-            "base_score": np.add.reduceat(base[codes], starts), "rare_score": np.add.reduceat(rare[codes], starts),
-            "symbols": pa.array([symbols[p].tobytes() for p in parts], pa.binary())})
+        known = (c > 0).astype(np.int64)
+        docs, done = docs.combine_chunks(), []
+        for begin, end in text_slices(docs["codes"].combine_chunks()):
+            part = docs[begin:end]
+            texts = [np.frombuffer(b, "<u4") for b in part["codes"].to_pylist()]
+            sizes = np.array([len(t) for t in texts])
+            codes, starts = np.concatenate(texts), np.cumsum(sizes) - sizes
+            done.append(pa.table({
+                "doc_id": part["doc_id"], "learn": part["learn"], "n_tokens": sizes,
+                "n_known": np.add.reduceat(known[codes], starts),
+                "base_score": np.add.reduceat(base[codes], starts),
+                "rare_score": np.add.reduceat(rare[codes], starts),
+                "symbols": pa.array([symbols[t].tobytes() for t in texts], pa.binary())}))
+        return pa.concat_tables(done)
 
     n_blocks = tokens.select("block").distinct().count()
     n = max(2 * spark.sparkContext.defaultParallelism, n_blocks // 16)
@@ -144,7 +158,7 @@ def _numbered(tokens: DataFrame) -> tuple[DataFrame, int, np.ndarray, np.ndarray
     with np.errstate(divide="ignore"):
         classes = np.log(mass / mass.sum())
         inside = np.log(within / np.maximum(within.sum(axis=1, keepdims=True), 1))
-    return (materialize(numbered, "numbered-texts"), n_tokens,
+    return (materialize(numbered, "numbered-texts", "zstd"), n_tokens,
             np.maximum(classes, _NEVER).astype(np.float32), np.maximum(inside, _NEVER).astype(np.float32))
 
 
@@ -156,10 +170,11 @@ def _rows_of(*parts: np.ndarray | int) -> np.ndarray:
     return (mix(key) % np.uint64(TABLE_ROWS)).astype(np.uint16)
 
 
-def _predictions(symbols: list[bytes], classes: np.ndarray, inside: np.ndarray
+def _predictions(symbols: list[bytes], classes: np.ndarray, inside: np.ndarray, first: int = 0, every: int = 1
                  ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """The predictions that texts consist of, first of classes, then of frequent words: their
-    places in the joined texts, prior scores, feature rows and outcomes."""
+    """The predictions that texts consist of, first of classes, then of frequent words, in
+    portions of which only every ``every``-th from ``first`` on may be wanted: their places in
+    the joined texts, prior scores, feature rows and outcomes."""
     parts = [np.frombuffer(s, "<u2") for s in symbols]
     words = np.concatenate(parts).astype(np.int64)
     sizes = np.array([len(p) for p in parts])
@@ -168,11 +183,11 @@ def _predictions(symbols: list[bytes], classes: np.ndarray, inside: np.ndarray
     one[starts] = two[starts] = two[starts[sizes > 1] + 1] = START
     group = np.where(words < N_FREQUENT, words // WIDTH, words - N_FREQUENT + FREQUENT_CLASSES)
     frequent = np.flatnonzero(words < N_FREQUENT)
-    for begin in range(0, len(words), STEP_WORDS):
+    for begin in range(first * STEP_WORDS, len(words), every * STEP_WORDS):
         at = np.arange(begin, min(begin + STEP_WORDS, len(words)))
         a, b = one[at], two[at]
         yield at, np.broadcast_to(classes, (len(at), WIDTH)), [_rows_of(1, a), _rows_of(2, b), _rows_of(3, a, b)], group[at]
-    for begin in range(0, len(frequent), STEP_WORDS):
+    for begin in range(first * STEP_WORDS, len(frequent), every * STEP_WORDS):
         at = frequent[begin:begin + STEP_WORDS]
         g = group[at]
         yield at, inside[g], [_rows_of(4, g, one[at]), _rows_of(5, g, two[at])], words[at] % WIDTH
@@ -233,14 +248,13 @@ def _fit(numbered: DataFrame, classes: np.ndarray, inside: np.ndarray) -> np.nda
         shared = spark.sparkContext.broadcast(table)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer = Trainer(shared.value)
-            steps = 0
+            trainer, portion = Trainer(shared.value), round_
             for batch in batches:
-                if batch.num_rows:
-                    for _, prior, rows, outcomes in _predictions(batch.column(0).to_pylist(), classes, inside):
-                        steps += 1
-                        if steps % ROUNDS == round_:
-                            trainer.step(prior, rows, outcomes)
+                for begin, end in text_slices(batch.column(0), PORTION_BYTES):
+                    texts = batch.column(0)[begin:end].to_pylist()
+                    portion = (portion + 1) % ROUNDS
+                    for _, prior, rows, outcomes in _predictions(texts, classes, inside, portion, ROUNDS):
+                        trainer.step(prior, rows, outcomes)
             used = np.flatnonzero(trainer.uses)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(used, pa.int32()), pa.array(trainer.uses[used]),
@@ -279,23 +293,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     repeated rows and rows without an id are scored like others; an empty table gives an empty
     result; other columns are ignored."""
     rows = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    numbered, n_tokens, classes, inside = _numbered(materialize(_tokenized(rows), "block-tokens"))
+    numbered, n_tokens, classes, inside = _numbered(materialize(_tokenized(rows), "block-tokens", "zstd"))
     shared = docs.sparkSession.sparkContext.broadcast(_fit(numbered, classes, inside))
 
     def make():
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            if not batch.num_rows:
-                return
-            symbols = batch.column(5).to_pylist()
-            sizes = batch.column(1).to_numpy()
-            logs = np.zeros(sizes.sum())
-            for at, prior, rows, outcomes in _predictions(symbols, classes, inside):
-                scores, total = _softmax(shared.value, prior, rows)
-                logs[at] += np.log10(scores[np.arange(len(at)), outcomes] / total)
-            score = batch.column(4).to_numpy() + np.add.reduceat(logs, np.cumsum(sizes) - sizes)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(np.full(len(sizes), n_tokens)), batch.column(3), pa.array(score)],
-                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            for begin, end in text_slices(batch.column(5), PORTION_BYTES):
+                part = batch[begin:end]
+                sizes = part.column(1).to_numpy()
+                logs = np.zeros(sizes.sum())
+                for at, prior, rows, outcomes in _predictions(part.column(5).to_pylist(), classes, inside):
+                    scores, total = _softmax(shared.value, prior, rows)
+                    logs[at] += np.log10(scores[np.arange(len(at)), outcomes] / total)
+                score = part.column(4).to_numpy() + np.add.reduceat(logs, np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array(np.full(len(sizes), n_tokens)), part.column(3), pa.array(score)],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

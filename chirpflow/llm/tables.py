@@ -16,13 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
+def materialize(df: DataFrame, job: str, codec: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet below the shared checkpoint folder and read back.
 
     Cuts the lineage, so a lost executor costs a re-read instead of a recomputation, and
     several consumers share one computation."""
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
