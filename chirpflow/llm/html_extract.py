@@ -63,16 +63,18 @@ ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(script|style|noscript|template|textarea|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^<>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|\Z)""", re.I)
+# A whole attribute with its value, so that no name is looked for inside values or other names.
+_ATTRIBUTE = re.compile(r"""([^\s/>"'=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
 def _set_apart(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """Whether an element holds something other than the page's main text."""
-    words = set(_NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
+    words, names = set(_NAME_WORD.findall(names)), names.split()
     if tag in ASIDE_ELEMENTS or (tag == "header" and not in_article) or "hidden" in attributes:
         return True
     if attributes.get("role", "").lower() in ASIDE_ROLES:
@@ -81,6 +83,8 @@ def _set_apart(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
         return True
     if tag in ("html", "body"):
         return False
+    if in_article:  # an article may be about any of the words, so only a whole name counts
+        return not ASIDE_WORDS.isdisjoint(names)
     return bool(words & COMMENT_WORDS or (words & ASIDE_WORDS and not words & ARTICLE_WORDS))
 
 

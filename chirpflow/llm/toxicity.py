@@ -240,8 +240,10 @@ def train_network(texts: list[str], toxic: list[int]) -> Network:
     rng = np.random.default_rng(66)
     rng.shuffle(docs)
     label = np.array([y for _, y in docs], float)
-    if label.min(initial=1) == label.max(initial=0):  # nothing to tell apart
-        return Network.start(np.empty(0, np.uint64), np.empty(0, np.float32))
+    if len(np.unique(label)) < 2:  # nothing to tell apart: one score for all, below one half
+        network = Network.start(np.empty(0, np.uint64), np.empty(0, np.float32))
+        network.scale = (0.0, -1.0)
+        return network
     words = [d for d, _ in docs]
     n_train = max(2, 4 * len(docs) // 5)
     network = Network.start(*_known_words(words[:n_train], label[:n_train]))
@@ -313,15 +315,22 @@ def toxicity_score(spark: SparkSession, network: Network, text: Column | str) ->
     return score(text)
 
 
-def train_on_sample(labeled: DataFrame, id_col: str, text_col: str, label_col: str) -> Network:
-    """Train on about ``SAMPLE_PER_LABEL`` rows of each label value (all of a rarer one)."""
-    rows = labeled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                          F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
+def train_on_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> Network:
+    """Train on about ``SAMPLE_PER_LABEL`` labeled rows of each label value (all of a rarer one).
+
+    Ids are picked from ``labels``, so of ``docs`` only the texts picked leave their partitions.
+    Rows without an id or with a label other than 0 and 1 teach nothing; an id that occurs
+    twice counts twice. Without texts of both labels, every text gets the same score."""
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    share = F.when(F.col("label") == 1, min(1.0, SAMPLE_PER_LABEL / sizes.get(1, 1))).otherwise(
-        min(1.0, SAMPLE_PER_LABEL / sizes.get(0, 1)))
-    picked = rows.where(F.pmod(F.xxhash64("id", F.lit(13)), F.lit(1_000_000)) < share * 1_000_000)
-    sample = sorted((r["id"], r["text"] or "", r["label"]) for r in picked.toLocalIterator())
+    steps = 1 << 40
+    share = {label: min(steps, steps * SAMPLE_PER_LABEL // n) for label, n in sizes.items()}
+    picked = rows.where(F.pmod(F.xxhash64("id", F.lit(13)), F.lit(steps))
+                        < F.when(F.col("label") == 1, share.get(1, 0)).otherwise(share.get(0, 0)))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = sorted((r["id"], r["text"] or "", r["label"])
+                    for r in texts.join(F.broadcast(picked), "id").toLocalIterator())
     return train_network([t for _, t, _ in sample], [y for _, _, y in sample])
 
 
@@ -329,7 +338,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labeled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = id_fold("doc_id", 5) == 0
-    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    network = train_on_sample(docs.join(labels, "doc_id"), "doc_id", "text", "toxic")
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    network = train_on_sample(docs, labels, "doc_id", "text", "toxic")
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score(spark, network, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
