@@ -37,7 +37,7 @@ START = N_FREQUENT + WIDTH - FREQUENT_CLASSES  # stands before the first word
 # Rows of the weight table.
 TABLE_ROWS = 1 << 15
 # Training: rounds, words of a gradient step, and step size.
-ROUNDS, STEP_WORDS, RATE = 2, 8192, 0.15
+ROUNDS, STEP_WORDS, RATE = 2, 1024, 0.5
 # Bytes of numbered texts (two a word) that are worked on together.
 PORTION_BYTES = 1_000_000
 # A block ends after the texts that bring its distinct words to this number.
