@@ -37,7 +37,7 @@ START = N_FREQUENT + WIDTH - FREQUENT_CLASSES  # stands before the first word
 # Rows of the weight table.
 TABLE_ROWS = 1 << 15
 # Training: rounds, words of a gradient step, and step size.
-ROUNDS, STEP_WORDS, RATE = 2, 1024, 0.5
+ROUNDS, STEP_WORDS, RATE = 2, 2048, 0.5
 # Bytes of numbered texts (two a word) that are worked on together.
 PORTION_BYTES = 1_000_000
 # A block ends after the texts that bring its distinct words to this number.
@@ -45,6 +45,7 @@ BLOCK_WORDS = 500_000
 # Added to every count, for the words never seen as for the others.
 EXTRA = 0.1
 _NEVER = -1e30
+_ONES = np.ones(STEP_WORDS, np.float32)
 
 _END = b""  # the token after the last word
 _TOKENS = "block long, doc_id {id}, learn boolean, codes binary, pos int, word binary, n long"
@@ -151,7 +152,8 @@ def _numbered(tokens: DataFrame) -> tuple[DataFrame, int, np.ndarray, np.ndarray
         return pa.concat_tables(done)
 
     n_blocks = tokens.select("block").distinct().count()
-    n = max(2 * spark.sparkContext.defaultParallelism, n_blocks // 16)
+    # One block a partition, and up to four once there are enough for all cores.
+    n = max(1, min(n_blocks, max(4 * spark.sparkContext.defaultParallelism, n_blocks // 4)))
     schema = _NUMBERED.format(id=tokens.schema["doc_id"].dataType.simpleString())
     numbered = (texts.repartition(n, "home").groupBy("home")
                 .cogroup(looked_up.repartition(n, "block").groupBy("block")).applyInArrow(combine, schema))
@@ -200,7 +202,7 @@ def _softmax(table: np.ndarray, prior: np.ndarray, rows: list[np.ndarray]) -> tu
     for r in rows[1:]:
         scores += np.take(table, r, axis=0)
     np.exp(scores, out=scores)
-    return scores, scores @ np.ones(WIDTH, np.float32)
+    return scores, scores @ _ONES[:WIDTH]
 
 
 def _sum_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,7 +213,7 @@ def _sum_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     times = np.diff(np.append(first, len(rows)))
     total = values[first]
     for i in np.flatnonzero(times > 6).tolist():
-        total[i] = values[first[i]:first[i] + times[i]].sum(axis=0)
+        total[i] = _ONES[:times[i]] @ values[first[i]:first[i] + times[i]]
     for k in range(1, 6):
         at = np.flatnonzero((times > k) & (times <= 6))
         total[at] += values[first[at] + k]
