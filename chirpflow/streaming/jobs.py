@@ -25,7 +25,7 @@ from chirpflow.functions import (clean_text, hours_between, label_id, prediction
 from chirpflow.operators.model import score_rows
 from chirpflow.operators.vocab import encode_tokens
 from chirpflow.plans.corpus import LATE_HOURS
-from chirpflow.sources.csv_files import CSV_OPTIONS, CSV_SCHEMA, parse_records
+from chirpflow.sources.csv_files import read_tweet_csv
 from chirpflow.sources.tables import TWEET_COLUMNS
 from chirpflow.session import write_once
 
@@ -222,25 +222,26 @@ def stream_ingest_files(spark: SparkSession, landing: str, out: str, checkpoint:
                         available_now: bool = True) -> StreamingQuery:
     """Parse and prepare each CSV export landing in ``landing/file_id=<id>/`` once.
 
-    The file source hands whole files to each micro-batch; inside it, files whose id was
-    processed before (a re-sent copy) are skipped, of copies in one batch only the first is
-    read, records are parsed and numbered per
-    file, errors go to ``out/quarantine`` and prepared rows to ``out/rows``; the batch's
-    file ids are recorded last in ``out/files``."""
-    schema = CSV_SCHEMA + ", file_id long"
-    stream = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-              .option("basePath", landing).csv(landing).withColumn("_file", F.input_file_name()))
+    The file source names the new files to each micro-batch. Those whose id was processed
+    before (a re-sent copy) are skipped, of copies in one batch only the first is read. Errors
+    go to ``out/quarantine`` and prepared rows to ``out/rows``; the batch's file ids are recorded
+    last in ``out/files``."""
+    schema = "path string, modificationTime timestamp, length long, content binary, file_id long"
+    stream = (spark.readStream.format("binaryFile").schema(schema).option("basePath", landing).load(landing)
+              .select("file_id", "path"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         from chirpflow.session import list_dir
         seen_batches = [d for d in list_dir(spark, f"{out}/files") if d.startswith("batch=")
                         and d != f"batch={batch_id}"]
-        raw = batch.withColumn("_seq", F.monotonically_increasing_id())
+        new = batch.groupBy("file_id").agg(F.min("path").alias("path"))
         if seen_batches:
             seen = spark.read.parquet(*[f"{out}/files/{d}" for d in seen_batches]).select("file_id")
-            raw = raw.join(seen, "file_id", "left_anti")
-        one_copy = batch.groupBy("file_id").agg(F.min("_file").alias("_file"))
-        records = parse_records(raw.join(one_copy, ["file_id", "_file"], "left_semi")).persist()
+            new = new.join(seen, "file_id", "left_anti")
+        paths = [r["path"] for r in new.collect()]
+        if not paths:
+            return
+        records = read_tweet_csv(spark, *paths).persist()
         write_once(records.where(F.col("error")), f"{out}/quarantine/batch={batch_id}")
         clean = F.coalesce(clean_text("text"), F.lit(""))
         write_once(records.where(~F.col("error")).withColumn("label_id", label_id("label"))
