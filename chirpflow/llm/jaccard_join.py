@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm.components import block_pairs, connected_components
+from chirpflow.llm.components import block_pairs
 from chirpflow.llm.hashing import mix, shingle_set
 from chirpflow.llm.tables import map_batches, materialize, read_table
+from chirpflow.operators.components import connected_components
 
 # Indexed blocks that linked sets share at least. One would do, but is often shared by chance.
 MIN_SHARED = 3

@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm.components import block_pairs, connected_components
+from chirpflow.llm.components import block_pairs
 from chirpflow.llm.tables import materialize, read_table
+from chirpflow.operators.components import connected_components
 from chirpflow.session import ship_package
 
 # Vectors per cell, on average, and rows of a large cell compared in one task, per side.
