@@ -12,12 +12,12 @@ from chirpflow.functions.text import (
     tokenize,
 )
 from chirpflow.functions.labels import CLASS_NAMES, LABEL_IDS, label_id, strip_label
-from chirpflow.functions.scores import confidence, logit, prediction, row_loss
+from chirpflow.functions.scores import confidence, logit, prediction, probability, row_loss
 from chirpflow.functions.timecols import hours_between, utc_day, utc_hour_start
 
 __all__ = [
     "WS", "clean_text", "normalize_text", "remove_mentions", "remove_non_ascii",
     "remove_punctuation", "remove_urls", "tokenize", "CLASS_NAMES", "LABEL_IDS", "label_id",
-    "strip_label", "confidence", "logit", "prediction", "row_loss", "hours_between", "utc_day",
+    "strip_label", "confidence", "logit", "prediction", "probability", "row_loss", "hours_between", "utc_day",
     "utc_hour_start",
 ]

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions import label_id
-from chirpflow.operators.relabels import apply_corrections, existing_corrections
+from chirpflow.operators.relabels import apply_corrections, existing_corrections, label_periods
 from chirpflow.plans.cleaning import LABEL_ID_SQL_EXPR
-from chirpflow.plans.common import write_job_table
+from chirpflow.session import new_work_dir
+from chirpflow.sources.keyed_table import read_keyed, upsert
 from chirpflow.sources.tables import corrections, messages, read_table
 
 _EXISTING_SQL = ("(SELECT DISTINCT * FROM relabels WHERE tweet_id IN (SELECT tweet_id FROM tweets))")
@@ -27,13 +28,14 @@ def current_labels(spark: SparkSession, folder: str) -> DataFrame:
     return apply_corrections(messages(spark, folder, ["label"]), corrections(spark, folder))
 
 
-def apply_relabels(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages with their current raw labels, upserted into a written table.
+def apply_relabels(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Every message with its current raw label, upserted into the table of messages at ``table``.
 
-    The merge is a keyed left join of the messages with the per-message winners, which
-    are computed by an order-free aggregate; rerunning it over the same inputs gives the
-    same table."""
-    return write_job_table(spark, "apply_relabels", current_labels(spark, folder), "current_labels")
+    Without ``table`` a fresh one is made. A rerun over the same corrections leaves the table as
+    it is; new ones rewrite only the buckets of the messages that they change."""
+    table = table or f"{new_work_dir(spark, 'apply_relabels')}/messages"
+    upsert(current_labels(spark, folder), table, "tweet_id")
+    return read_keyed(spark, table)
 
 
 APPLY_RELABELS_SQL = (
@@ -74,3 +76,22 @@ def orphan_relabels(spark: SparkSession, folder: str) -> DataFrame:
 
 ORPHAN_RELABELS_SQL = ("SELECT DISTINCT relabel_id, tweet_id, label, relabeled_at FROM relabels "
                        "WHERE tweet_id NOT IN (SELECT tweet_id FROM tweets)")
+
+
+def label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The label that every message carried at any past moment, as periods of validity, so that
+    an earlier training set can be rebuilt after corrections."""
+    return label_periods(messages(spark, folder, ["loaded_at", "label"]), corrections(spark, folder))
+
+
+LABEL_HISTORY_SQL = (
+    f"WITH m AS (SELECT DISTINCT tweet_id, loaded_at, label FROM tweets), "
+    f"e AS (SELECT tweet_id, loaded_at AS valid_from, label, NULL AS relabeled_at, NULL AS relabel_id FROM m "
+    f"UNION ALL SELECT r.tweet_id, greatest(r.relabeled_at, m.loaded_at), r.label, r.relabeled_at, r.relabel_id "
+    f"FROM {_EXISTING_SQL} r JOIN m USING (tweet_id)), "
+    f"l AS (SELECT *, row_number() OVER (PARTITION BY tweet_id, valid_from ORDER BY relabeled_at DESC NULLS LAST, "
+    f"relabel_id DESC NULLS LAST) AS rn FROM e), "
+    f"c AS (SELECT *, lag(label) OVER w AS before, row_number() OVER w AS k FROM l WHERE rn = 1 "
+    f"WINDOW w AS (PARTITION BY tweet_id ORDER BY valid_from)) "
+    f"SELECT tweet_id, valid_from, lead(valid_from) OVER (PARTITION BY tweet_id ORDER BY valid_from) AS valid_to, "
+    f"label FROM c WHERE k = 1 OR before IS DISTINCT FROM label")

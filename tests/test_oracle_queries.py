@@ -20,7 +20,7 @@ QUERIES = {
            "per_class_loss", "misclassified_examples", "evaluate_logged_runs",
            "best_run_by_macro_f1", "run_agreement", "predicted_class_share_by_day",
            "calibration_by_confidence", "accuracy_after_relabels"],
-    relabels: ["apply_relabels", "relabel_conflicts", "orphan_relabels"],
+    relabels: ["apply_relabels", "relabel_conflicts", "orphan_relabels", "label_history"],
     prepare: ["train_test_split", "assign_batches", "prepare_tweets_table", "build_vocab"],
     encoding: ["encode_tokens", "embed_tokens", "pad_batches", "padding_overhead",
                "model_vocab_coverage"],
