@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -21,6 +21,8 @@ GRAM_SIZES = (1, 2, 3)
 # Documents learned from per language, about; chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 2_000
 SMOOTHING = 0.5
+# Counts scored in one step.
+PORTION = 200_000
 # A text fits a language unless its mean log-probability per n-gram is below the language's by
 # more than this many standard deviations between texts, and this many of a mean of its n-grams.
 FIT_DEVIATIONS, GRAM_DEVIATIONS = 10.0, 6.0
@@ -56,6 +58,33 @@ def gram_counts(text: str | None) -> np.ndarray | None:
     return counts
 
 
+def sparse_counts(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sparse matrices of the n-gram counts of ``texts``, each of about ``PORTION`` counts.
+
+    A matrix is ``(number of texts, rows with a letter, where each starts, buckets, counts)``."""
+    size, held, rows, buckets, counts = 0, 0, [], [], []
+
+    def matrix():
+        starts = np.cumsum([0, *map(len, buckets)])[:-1]
+        return (size, np.array(rows, np.int64), starts, np.concatenate(buckets or [np.zeros(0, np.int64)]),
+                np.concatenate(counts or [np.zeros(0, np.int64)]))
+
+    for text in texts:
+        dense = gram_counts(text)
+        if dense is not None:
+            seen = np.flatnonzero(dense)
+            rows.append(size)
+            buckets.append(seen)
+            counts.append(dense[seen])
+            held += len(seen)
+        size += 1
+        if held >= PORTION:
+            yield matrix()
+            size, held, rows, buckets, counts = 0, 0, [], [], []
+    if size:
+        yield matrix()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-probability of each bucket (rows) in each language (columns)."""
@@ -70,26 +99,32 @@ class LanguageModel:
         seen = np.flatnonzero(counts)
         return float(counts[seen] @ self.log_probability[seen, language] / counts.sum())
 
-    def fits(self, counts: np.ndarray, language: int) -> bool:
-        """Whether a text is about as likely in a language as the texts that it was learned from."""
+    def score(self, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
+        """Likeliest language of each text and its probability; ties go to the first in the
+        alphabet. A text that does not fit even that language, or has no letter, has none."""
+        languages: list[str] = []
+        scores: list[np.ndarray] = []
+        for size, rows, starts, buckets, counts in sparse_counts(texts):
+            found, score = [UNKNOWN] * size, np.zeros(size)
+            if len(rows) and self.languages:
+                total = np.add.reduceat(counts[:, None] * self.log_probability[buckets], starts)
+                best = total.argmax(axis=1)
+                top = total[np.arange(len(rows)), best]
+                fits = self._fits(top, np.add.reduceat(counts, starts), best)
+                score[rows] = np.where(fits, 1 / np.exp(total - top[:, None]).sum(axis=1), 0.0)
+                for row, language in zip(rows[fits].tolist(), best[fits].tolist()):
+                    found[row] = self.languages[language]
+            languages += found
+            scores.append(score)
+        return languages, np.concatenate(scores) if scores else np.zeros(0)
+
+    def _fits(self, log_probability: np.ndarray, grams: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Whether texts are about as likely in a language as those that it was learned from."""
         if self.fit is None:
-            return True
-        mean, grams, texts = (x[language] for x in self.fit)
-        allowed = FIT_DEVIATIONS * texts + GRAM_DEVIATIONS * grams / np.sqrt(counts.sum())
-        return self.mean_log_probability(counts, language) >= mean - allowed
-
-    def score(self, text: str | None) -> tuple[str, float]:
-        """Likeliest language and its probability; ties go to the first in the alphabet. A text that
-        does not fit even that language has none."""
-        counts = gram_counts(text)
-        if counts is None or not self.languages:
-            return UNKNOWN, 0.0
-        seen = np.flatnonzero(counts)
-        total = counts[seen] @ self.log_probability[seen]
-        best = int(total.argmax())
-        if not self.fits(counts, best):
-            return UNKNOWN, 0.0
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+            return np.ones(len(grams), bool)
+        mean, of_grams, of_texts = (x[language] for x in self.fit)
+        allowed = FIT_DEVIATIONS * of_texts + GRAM_DEVIATIONS * of_grams / np.sqrt(grams)
+        return log_probability / grams >= mean - allowed
 
 
 def _sum_counts():
@@ -164,7 +199,8 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.score(t) for t in texts], columns=["lang_pred", "score"])
+            languages, scores = shared.value.score(texts)
+            yield pd.DataFrame({"lang_pred": pd.Series(languages, dtype=object), "score": scores})
 
     return predict(text)
 

@@ -13,6 +13,7 @@ import math
 import os
 import zlib
 from bisect import bisect_left, insort
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -27,15 +28,25 @@ SEQUENCE = 4096
 SEPARATOR = 1
 # Pieces packed together in one task.
 GROUP_PIECES = 4_000
-# Work that bin completion may do in a group before the best solution so far stands: free
-# pieces looked at, summed over branches. Two dives through a full group take about this much.
-MAX_WORK = 3_000_000
-# Fillings tried per sequence, and the largest free pieces they are chosen from.
-MAX_FILLINGS, CHOICES = 6, 24
 # Distinct white-space-separated chunks whose ids a task remembers.
 CACHED_CHUNKS = 600_000
 
 
+@dataclass(frozen=True)
+class SearchLimits:
+    """How far bin completion looks for a packing better than best fit. None switches a limit off;
+    without any, small groups are packed into the least number of sequences possible."""
+
+    # Free pieces looked at, summed over branches, before the best solution so far stands. Two
+    # dives through a full group take about this much.
+    work: int | None = 3_000_000
+    # Fillings tried per sequence, the largest free pieces they are chosen from, and how many of
+    # their pieces are chosen freely.
+    fillings: int | None = 6
+    choices: int | None = 24
+    free_pieces: int | None = 2
+
+
 class ChunkIds(dict):
     """Ids (little-endian unsigned 32-bit) of chunks between ASCII white space.
 
@@ -125,16 +136,19 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(free: list[int], lengths: list[int], room: int) -> list[tuple[int, ...]]:
+def _fillings(free: list[int], lengths: list[int], room: int, limits: SearchLimits) -> list[tuple[int, ...]]:
     """Ways to fill ``room`` with any number of the ``free`` items (largest first), fullest first.
-    Up to two items are chosen freely; after them the largest no longer item that still fits is
+    Up to ``limits.free_pieces`` items are chosen freely; after them the largest no longer item that still fits is
     added as long as there is one, since a smaller one would only leave more room."""
     fitting = [i for i in free if lengths[i] <= room]
     keys = [-lengths[i] for i in fitting]
-    # Two items of each length are enough to choose from.
-    choices = [p for p in range(len(keys)) if p < 2 or keys[p] != keys[p - 2]][:CHOICES]
+    # As many items of each length as are chosen freely are enough to choose from.
+    most = len(keys) if limits.free_pieces is None else limits.free_pieces
+    choices = [p for p in range(len(keys)) if p < most or keys[p] != keys[p - most]][:limits.choices]
     found = {}
-    for size in (0, 1, 2):
+    for size in range(most + 1):
+        if -sum(keys[p] for p in choices[len(choices) - size:]) > room:
+            break
         for first in combinations(choices, size):
             left = room + sum(keys[p] for p in first)
             if left < 0:
@@ -146,11 +160,12 @@ def _fillings(free: list[int], lengths: list[int], room: int) -> list[tuple[int,
                 at += 1
             found.setdefault(tuple(keys[p] for p in places), (room - left, tuple(fitting[p] for p in places)))
     ranked = sorted(found.values(), key=lambda f: (-f[0], len(f[1])))
-    return [chosen for _, chosen in ranked[:MAX_FILLINGS]]
+    return [chosen for _, chosen in ranked[:limits.fillings]]
 
 
-def pack_group(lengths: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
-    """Bins of item numbers, as few as found.
+def pack_group(lengths: list[int], capacity: int = SEQUENCE,
+               limits: SearchLimits = SearchLimits()) -> list[list[int]]:
+    """Bins of item numbers, as few as found within ``limits``.
 
     The best-fit solution stands if it meets the bound given by the sum of lengths. Otherwise
     bin completion fills the bin of the largest free item in each undominated way, depth
@@ -163,7 +178,7 @@ def pack_group(lengths: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     # A stack of (free items, bins so far, wasted room).
     stack = [(order, (), 0)]
-    while stack and work < MAX_WORK and len(best) > least:
+    while stack and (limits.work is None or work < limits.work) and len(best) > least:
         free, bins, waste = stack.pop()
         work += len(free) + 1
         if waste > (len(best) - 1) * capacity - total:
@@ -176,7 +191,7 @@ def pack_group(lengths: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
             continue
         largest, rest = free[0], free[1:]
         room = capacity - lengths[largest]
-        for chosen in reversed(_fillings(rest, lengths, room)):
+        for chosen in reversed(_fillings(rest, lengths, room, limits)):
             taken = set(chosen)
             left = [i for i in rest if i not in taken] if taken else rest
             unused = room - sum(lengths[i] for i in chosen)
@@ -184,14 +199,14 @@ def pack_group(lengths: list[int], capacity: int = SEQUENCE) -> list[list[int]]:
     return best
 
 
-def _pack_rows(sequence: int, shift: int):
+def _pack_rows(sequence: int, shift: int, limits: SearchLimits):
     """Adds sequence_id, offset and the room left to the pieces of one group."""
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "id", "piece"], ascending=[False, True, True], ignore_index=True)
         lengths = rows.length.tolist()
         number, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         room = np.zeros(len(rows), np.int64)
-        for b, items in enumerate(pack_group(lengths, sequence)):
+        for b, items in enumerate(pack_group(lengths, sequence, limits)):
             at = 0
             for i in items:
                 number[i], offset[i] = b, at
@@ -202,7 +217,8 @@ def _pack_rows(sequence: int, shift: int):
     return work
 
 
-def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES,
+                limits: SearchLimits = SearchLimits()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces`` (``length``, ``id``, ``piece``,
     ``dealt``). Pieces in one sequence follow each other without gaps from offset 0."""
     columns = [c for c in pieces.columns if c != "dealt"]
@@ -212,7 +228,7 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, group_pieces: int =
     def packed(rows: DataFrame, n_rows: int, shift: int) -> DataFrame:
         groups = max(1, math.ceil(n_rows / group_pieces))
         grouped = rows.withColumn("group_no", F.pmod(F.col("dealt"), F.lit(groups)).cast("long"))
-        return materialize(grouped.groupBy("group_no").applyInPandas(_pack_rows(sequence, shift), schema),
+        return materialize(grouped.groupBy("group_no").applyInPandas(_pack_rows(sequence, shift, limits), schema),
                            "packed")
 
     first = packed(pieces, pieces.count(), 0)
@@ -224,7 +240,7 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, group_pieces: int =
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", limits: SearchLimits = SearchLimits()) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
     Null texts count as empty: they consist of the separator alone. Rows that repeat are
@@ -232,7 +248,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: s
     the folder that the environment variable TOKENIZER_DIR names."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = materialize(token_pieces(docs, tokenizer_file, id_col, text_col), "pieces")
-    return pack_pieces(pieces).withColumnRenamed("id", id_col)
+    return pack_pieces(pieces, limits=limits).withColumnRenamed("id", id_col)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_near_copy_stage_keeps_one_row_per_text(spark, scratch):
     for source in (docs, spark.read.parquet(f"{scratch}/near_copy_rows")):
         kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, source, "").collect()]
         assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (3, ""), (4, None)], key=str)
+
+
+def test_quality_stage_judges_rows_that_share_an_id_by_themselves(spark):
+    rng = np.random.default_rng(5)
+    good = [" ".join(rng.choice(WORDS["en"].split(), 80)) for _ in range(20)]
+    rows = [(i, t) for i, t in enumerate(good)] + [(None, good[0] + " too"), (None, "too short"), (0, "also short"),
+                                                   (None, None)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text for r in kept.collect())) == sorted([*good, good[0] + " too"])
