@@ -21,11 +21,21 @@ from chirpflow.llm.tables import materialize, read_table
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_row`` that differs for every row and stays the same when read
+    again: the row's place in its Parquet file. Rows from elsewhere are written out first."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        return materialize(docs, "rows").select("*", place)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject. Rows that share an id, or have none, stay
-    if one of them is good."""
-    good = judge_quality(docs, ["doc_id"]).where("quality.kept").select("row.doc_id").distinct()
-    return docs.join(good, docs.doc_id.eqNullSafe(good.doc_id), "left_semi")
+    """Drop documents that the quality rules reject, each row judged by itself."""
+    rows = _with_row_key(docs)
+    good = judge_quality(rows, ["_row"]).where("quality.kept").select("row._row")
+    return rows.join(good, "_row", "left_semi").select(*docs.columns)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,16 +47,6 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return judged.where(known).select("row.*")
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_row`` that differs for every row and stays the same when read
-    again: the row's place in its Parquet file. Rows from elsewhere are written out first."""
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row")
-    try:
-        return docs.select("*", place)
-    except AnalysisException:
-        return materialize(docs, "rows").select("*", place)
-
-
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies (five-word
     shingles, similarity 0.8 or more). Different texts stay even if they share an id or have none."""
