@@ -1,9 +1,7 @@
 """Corpus statistics over cleaned tokens and message metadata.
 
 Token counts explode each message's tokens and aggregate with map-side partial
-aggregation, so frequent tokens are combined before the shuffle. Per-message distinct
-counts group first by (message, token), which the message-keyed input already clusters,
-so that step needs no shuffle.
+aggregation, so frequent tokens are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -57,11 +55,16 @@ TOKEN_LENGTH_STATS_PER_CLASS_SQL = (
 
 
 def token_counts(df: DataFrame, group_cols=()) -> DataFrame:
-    """Per (group, token): all occurrences and the messages holding it at least once."""
-    occ = df.select("tweet_id", *group_cols, F.explode("tokens").alias("token"))
-    per_message = occ.groupBy("tweet_id", *group_cols, "token").agg(F.count(F.lit(1)).alias("c"))
-    return per_message.groupBy(*group_cols, "token").agg(
-        F.sum("c").alias("n_occurrences"), F.count(F.lit(1)).alias("n_messages"))
+    """Per (group, token): all occurrences and the messages holding it at least once.
+
+    A message's tokens are sorted, so that its first occurrence of each shows without grouping
+    by message; a task holds one counter per token, not one per message and token."""
+    before = F.get("tokens", F.col("pos") - 1)
+    occ = (df.select(*group_cols, F.sort_array("tokens").alias("tokens"))
+           .select(*group_cols, "tokens", F.posexplode("tokens").alias("pos", "token"))
+           .select(*group_cols, "token", ((F.col("pos") == 0) | (before != F.col("token"))).cast("long").alias("first")))
+    return occ.groupBy(*group_cols, "token").agg(
+        F.count(F.lit(1)).alias("n_occurrences"), F.sum("first").alias("n_messages"))
 
 
 def top_tokens_per_class(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
