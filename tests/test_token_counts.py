@@ -8,3 +8,8 @@ from chirpflow.plans.corpus import token_counts
 def test_counts_need_no_grouping_by_message(spark):
     df = spark.createDataFrame([(["b", "a", "b"],), (["b"],), ([],), (None,)], "tokens array<string>")
     assert {tuple(r) for r in token_counts(df).collect()} == {("a", 1, 1), ("b", 3, 2)}
+
+
+def test_counts_per_class(spark):
+    df = spark.createDataFrame([(0, ["b", "a", "b"]), (1, ["b"]), (0, ["b"])], "label_id int, tokens array<string>")
+    assert {tuple(r) for r in token_counts(df, ["label_id"]).collect()} == {(0, "a", 1, 1), (0, "b", 3, 2), (1, "b", 1, 1)}
