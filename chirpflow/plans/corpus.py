@@ -58,10 +58,11 @@ def token_counts(df: DataFrame, group_cols=()) -> DataFrame:
     """Per (group, token): all occurrences and the messages holding it at least once.
 
     A message's tokens are sorted, so that its first occurrence of each shows without grouping
-    by message; a task holds one counter per token, not one per message and token."""
+    by message; a task holds one counter per token, not one per message and token. The outer form of
+    the generator spares a filter on empty messages, for which Spark would sort every message again."""
     before = F.get("tokens", F.col("pos") - 1)
     occ = (df.select(*group_cols, F.sort_array("tokens").alias("tokens"))
-           .select(*group_cols, "tokens", F.posexplode("tokens").alias("pos", "token"))
+           .select(*group_cols, "tokens", F.posexplode_outer("tokens").alias("pos", "token")).where("pos IS NOT NULL")
            .select(*group_cols, "token", ((F.col("pos") == 0) | (before != F.col("token"))).cast("long").alias("first")))
     return occ.groupBy(*group_cols, "token").agg(
         F.count(F.lit(1)).alias("n_occurrences"), F.sum("first").alias("n_messages"))
