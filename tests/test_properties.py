@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chirpflow.functions import clean_text, strip_label, tokenize
+from chirpflow.functions.text import NOT_ASCII_WORD_OR_SPACE, remove_non_ascii, remove_punctuation
 from chirpflow.operators.split import train_test_split
 
 # Python's str whitespace, which the cleaning rules use.
@@ -64,3 +65,11 @@ def test_split_independent_of_partitioning(spark):
     ranks = sorted(r[2] for r in results[0])
     assert ranks == list(range(1, 5001))
     assert sum(1 for r in results[0] if r[1] == "test") == 1000
+
+
+def test_fused_step_removes_what_the_two_steps_remove(spark):
+    codes = [*range(1, 0x180), 0x2028, 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F4AA, 0x10FFFF]
+    df = spark.createDataFrame([(f"a{chr(c)}b",) for c in codes], "t string")
+    fused = F.regexp_replace("t", NOT_ASCII_WORD_OR_SPACE, "")
+    assert df.where(fused != remove_punctuation(remove_non_ascii("t"))).count() == 0
+    assert df.where(fused == "ab").count() == len(codes) - 63 - 10  # letters, digits, underscore; white space
