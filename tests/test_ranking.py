@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from chirpflow.operators import ranking
 from chirpflow.operators.ranking import range_ranked, running_offsets
 
 
@@ -36,3 +37,12 @@ def test_running_offsets_of_many_aggregated_rows(spark):
             .agg(F.count("*").alias("n"), F.max(F.sha2(F.col("id").cast("string"), 256)).alias("wide")))
     wrong = running_offsets(rows, "k", "n").where(F.col("_offset") != 2 * F.col("k")).count()
     assert wrong == 0
+
+
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 100)
+    df = spark.range(4000).select("id", (F.col("id") % 2).alias("side"))
+    ranked, _ = ranking.global_rank(df, ["id"], F.floor(F.col("id") / 10), "pos", group_cols=["side"])
+    assert ranked.where(F.col("pos") != F.floor(F.col("id") / 2) + 1).count() == 0
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) > 20 and max(sizes) < 400
